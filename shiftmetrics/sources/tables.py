@@ -29,6 +29,10 @@ SCHEMAS: dict[str, str] = {
                                 "fuel_efficiency DOUBLE, rainfall_mm DOUBLE, "
                                 "weather_impact STRING",
     "weather_data": "date DATE, temperature_mean DOUBLE, precipitation_sum DOUBLE",
+    # A computed KPI batch staged before it is validated and merged.
+    "kpi_refresh_batch": "date DATE, total_production_daily DOUBLE, "
+                         "average_quality_grade DOUBLE, equipment_utilization DOUBLE, "
+                         "fuel_efficiency DOUBLE, rainfall_mm DOUBLE, weather_impact STRING",
     # Quarantine and audit tables written by the jobs.
     "production_quarantine": "date DATE, mine_id BIGINT, shift STRING, tons_extracted DOUBLE, "
                              "quality_grade DOUBLE, reason STRING",
