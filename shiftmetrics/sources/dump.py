@@ -45,7 +45,7 @@ def _raw_value(token: Column) -> Column:
 
 def _typed(raw: Column, kind: str) -> Column:
     if kind == "date":
-        return F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(raw, F.lit("yyyy-MM-dd")))
+        return F.when(raw.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(raw, "yyyy-MM-dd"))
     if kind == "bigint":
         return F.when(raw.rlike(r"^\s*[+-]?\d+\s*$"), raw.try_cast("bigint"))
     if kind == "double":
