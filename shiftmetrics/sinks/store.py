@@ -15,7 +15,9 @@ Layout of a table ``name`` under ``root``::
   and the same id written again replaces a stopped attempt instead of adding
   rows twice.
 * A table absent from ``root`` may be read from a ``fallback`` folder of landed
-  tables; the first write copies it in.
+  tables. Replacing it writes a version of its own; appending to it records
+  the landed table as the version's base (a ``_BASE`` file holding its path)
+  instead of copying it, so the first append costs only the new rows.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ from shiftmetrics.sources.tables import empty_table, read_table, schema_of
 
 _VERSION = re.compile(r"^v=(\d+)$")
 _COMMITTED = "_COMMITTED"
+_BASE = "_BASE"
 
 
 class TableStore:
@@ -51,8 +54,20 @@ class TableStore:
         return [s.getPath().getName() for s in self._fs.listStatus(self._Path(path))
                 if s.isDirectory()]
 
-    def _touch(self, path: str) -> None:
-        self._fs.create(self._Path(path), True).close()
+    def _touch(self, path: str, text: str = "") -> None:
+        out = self._fs.create(self._Path(path), True)
+        if text:
+            out.write(bytearray(text.encode("utf-8")))
+        out.close()
+
+    def _read_text(self, path: str) -> str:
+        stream = self._fs.open(self._Path(path))
+        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        try:
+            return reader.readLine() or ""
+        finally:
+            reader.close()
 
     # -- versions ------------------------------------------------------------
     def table_dir(self, name: str) -> str:
@@ -95,9 +110,18 @@ class TableStore:
         version = self.current_version(name)
         if version is not None:
             paths = self._load_paths(name, version)
-            if not paths:
+            marker = f"{self.table_dir(name)}/v={version}/{_BASE}"
+            parts = []
+            if self._exists(marker):
+                parts.append(read_table(self.spark, self._read_text(marker), name))
+            if paths:
+                parts.append(self.spark.read.schema(schema_of(name)).parquet(*paths))
+            if not parts:
                 return empty_table(self.spark, name)
-            return self.spark.read.schema(schema_of(name)).parquet(*paths)
+            out = parts[0]
+            for more in parts[1:]:
+                out = out.unionByName(more)
+            return out
         if self.fallback is not None and self._fallback_exists(name):
             return read_table(self.spark, self.fallback, name)
         return empty_table(self.spark, name)
@@ -140,8 +164,7 @@ class TableStore:
         if version is None:
             version = self._next_version(name)
             if self.fallback is not None and self._fallback_exists(name):
-                self._write_load(read_table(self.spark, self.fallback, name), name, version,
-                                 "base")
+                self._touch(f"{self.table_dir(name)}/v={version}/{_BASE}", self.fallback)
             self._touch(f"{self.table_dir(name)}/v={version}/{_COMMITTED}")
         self._write_load(df, name, version, load_id)
         return load_id
