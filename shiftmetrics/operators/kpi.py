@@ -63,8 +63,7 @@ def daily_metrics_rebuild(logs: DataFrame, readings: DataFrame, observed_weather
                       .alias("average_quality_grade"),
                       util.alias("equipment_utilization"),
                       efficiency.alias("fuel_efficiency"))
-    weather = resolve_dates(kpis.select("date"), observed_weather, as_of)
-    return (kpis.join(weather, "date", "left")
+    return (resolve_dates(kpis, observed_weather, as_of)
             .select(*KPI_COLUMNS[:5], F.col("precipitation_sum").alias("rainfall_mm"),
                     "weather_impact"))
 
@@ -100,9 +99,8 @@ def daily_metrics_range(logs: DataFrame, readings: DataFrame, observed_weather:
     kpis = day.select("date", "total_production_daily", "average_quality_grade",
                       F.col("utilization").alias("equipment_utilization"),
                       efficiency.alias("fuel_efficiency"))
-    weather = resolve_dates(kpis.select("date"), observed_weather, as_of)
     rain = F.coalesce(F.col("precipitation_sum"), F.lit(0.0))
-    return (kpis.join(weather, "date", "left")
+    return (resolve_dates(kpis, observed_weather, as_of)
             .select(*KPI_COLUMNS[:5], rain.alias("rainfall_mm"),
                     rain_label(rain, RANGE_RAIN_LABELS).alias("weather_impact")))
 

@@ -99,10 +99,11 @@ def impute_seasonal_weather(d: Column) -> tuple[Column, Column, Column]:
 
 
 def resolve_dates(dates: DataFrame, observed: DataFrame, as_of: dt.date | str) -> DataFrame:
-    """Weather for each row of ``dates`` (a ``date`` column, one row per date).
+    """Weather for each row of ``dates`` (one row per ``date``; other columns are kept).
 
     The observation is used when the date is 0 to 92 days before ``as_of`` and
     observed; otherwise the seasonal stand-in. ``weather_source`` says which.
+    Joining onto the caller's rows directly avoids computing them twice.
     """
     as_of_c = F.lit(as_of).cast("date")
     obs = observed.select("date", F.col("temperature_mean").alias("obs_temp"),
@@ -113,7 +114,7 @@ def resolve_dates(dates: DataFrame, observed: DataFrame, as_of: dt.date | str) -
     use_obs = (age >= 0) & (age <= OBSERVATION_MAX_AGE_DAYS) & F.col("obs_rain").isNotNull()
     temp, rain, label = impute_seasonal_weather(F.col("date"))
     return joined.select(
-        "date",
+        *dates.columns,
         F.when(use_obs, F.col("obs_temp")).otherwise(temp).alias("temperature_mean"),
         F.when(use_obs, F.col("obs_rain")).otherwise(rain).alias("precipitation_sum"),
         F.when(use_obs, F.col("obs_label")).otherwise(label).alias("weather_impact"),
