@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shiftmetrics.plans.common import read, store_for
 from shiftmetrics.sinks.store import TableStore
+from shiftmetrics.sources import dump
 from shiftmetrics.sources.dump import parse_inserts
 from shiftmetrics.sources.sensor_csv import parse_sensor_csv, readings_for_table
 
@@ -34,6 +35,58 @@ def ingest_dump_production(spark: SparkSession, data_dir: str,
     return rows
 
 
+def _sql_text(pattern: str) -> str:
+    return pattern.replace("'", "''")
+
+
+# Number and integer shapes accepted in dump values, as in the parser.
+_SQL_CHECKS = {
+    "date": (r"^\d{4}-\d{2}-\d{2}$", "DATE"),
+    "bigint": (r"^\s*[+-]?\d+\s*$", "BIGINT"),
+    "double": (r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$", "DOUBLE"),
+}
+
+
+def _dump_sql(table: str) -> str:
+    """The rows of one-row inserts into ``table`` as SQL over ``insert_dump_lines``."""
+    columns = dump.TABLE_COLUMNS[table]
+    stmt, prefix = _sql_text(dump._STATEMENT), _sql_text(dump._INSERT_PREFIX)
+
+    def raw(n: str) -> str:
+        tok = f"tokens[list_position(names, '{n}')]"
+        unescape = r"regexp_replace(" + tok + r"[2:-2], '\\(.)', '\1', 'g')"
+        return (f"CASE WHEN list_position(names, '{n}') IS NULL THEN NULL "
+                f"WHEN {tok}[1] = '''' THEN {unescape} "
+                f"WHEN lower({tok}) IN ('null', 'nan') THEN NULL ELSE {tok} END AS raw_{n}")
+
+    def typed(n: str, kind: str) -> str:
+        if kind == "string":
+            return f"raw_{n} AS {n}"
+        pattern, sql_type = _SQL_CHECKS[kind]
+        return (f"CASE WHEN regexp_matches(raw_{n}, '{pattern}') "
+                f"THEN TRY_CAST(trim(raw_{n}) AS {sql_type}) END AS {n}")
+
+    fails = " OR ".join(f"(raw_{n} IS NOT NULL AND {n} IS NULL)" for n in columns)
+    return f"""
+WITH l AS (SELECT line_id, regexp_replace(line, '\\r+$', '') AS t FROM insert_dump_lines),
+c AS (SELECT line_id, regexp_extract(t, '{stmt}', 2) AS tbl,
+             regexp_extract(t, '{stmt}', 3) AS cols_text,
+             regexp_extract(t, '{stmt}', 4) AS vals_text
+      FROM l WHERE regexp_extract(t, '{prefix}', 1) = '{table}'),
+s AS (SELECT line_id,
+             list_transform(string_split(cols_text, ','), lambda x: lower(trim(x))) AS names,
+             regexp_extract_all(vals_text, '{_sql_text(dump._VALUE)}', 0) AS tokens
+      FROM c WHERE tbl = '{table}'
+        AND regexp_matches(vals_text, '{_sql_text(dump._VALUES_LIST)}')),
+r AS (SELECT line_id, {", ".join(raw(n) for n in columns)} FROM s
+      WHERE len(names) = len(tokens) AND len(list_distinct(names)) = len(names)),
+t AS (SELECT *, {", ".join(typed(n, k) for n, k in columns.items())} FROM r)
+SELECT line_id, {", ".join(columns)} FROM t WHERE NOT ({fails})"""
+
+
+INGEST_DUMP_PRODUCTION_SQL = _dump_sql("production_logs")
+
+
 def ingest_dump_mines(spark: SparkSession, data_dir: str,
                       store: TableStore | None = None) -> DataFrame:
     """Typed mine rows parsed from dump text, replayed mines kept as further rows.
@@ -48,6 +101,9 @@ def ingest_dump_mines(spark: SparkSession, data_dir: str,
     return rows
 
 
+INGEST_DUMP_MINES_SQL = _dump_sql("mines")
+
+
 def ingest_sensor_csv(spark: SparkSession, data_dir: str,
                       store: TableStore | None = None) -> DataFrame:
     """Typed readings parsed from landed CSV text, with their line ids.
