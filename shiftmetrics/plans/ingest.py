@@ -118,6 +118,41 @@ def ingest_sensor_csv(spark: SparkSession, data_dir: str,
     return readings
 
 
+def _csv_field(name: str) -> str:
+    pos = f"list_position(header, '{name}')"
+    return (f"CASE WHEN {pos} IS NULL THEN NULL ELSE "
+            f"nullif(regexp_replace(fields[{pos}], '^\"(.*)\"$', '\\1'), '') END")
+
+
+INGEST_SENSOR_CSV_SQL = f"""
+WITH l AS (SELECT line_id, file_name, line_no, regexp_replace(line, '\\r+$', '') AS t
+           FROM sensor_csv_lines),
+h AS (SELECT file_name,
+             list_transform(string_split(t, ','),
+                            lambda x: lower(trim(replace(x, '"', '')))) AS header
+      FROM l WHERE line_no = 1),
+r AS (SELECT l.line_id, string_split(l.t, ',') AS fields, h.header
+      FROM l LEFT JOIN h ON l.file_name = h.file_name
+      WHERE l.line_no > 1 AND trim(l.t) <> ''),
+v AS (SELECT line_id, {_csv_field("timestamp")} AS ts_text,
+             {_csv_field("equipment_id")} AS equipment_id, {_csv_field("status")} AS status,
+             {_csv_field("fuel_consumption")} AS fuel_text,
+             {_csv_field("maintenance_alert")} AS alert_text
+      FROM r WHERE len(header) = 5 AND len(fields) = 5),
+t AS (SELECT *,
+             CASE WHEN regexp_matches(ts_text, '{_sql_text(
+                 r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$")}')
+                  THEN TRY_CAST(replace(ts_text, 'T', ' ') AS TIMESTAMP) END AS ts,
+             CASE WHEN fuel_text <> 'NaN'
+                       AND regexp_matches(fuel_text, '{_SQL_CHECKS["double"][0]}')
+                  THEN TRY_CAST(trim(fuel_text) AS DOUBLE) END AS fuel
+      FROM v)
+SELECT line_id, ts AS "timestamp", equipment_id, status, fuel AS fuel_consumption,
+       CASE alert_text WHEN 'True' THEN true WHEN 'False' THEN false END AS maintenance_alert
+FROM t
+WHERE ts IS NOT NULL AND NOT (fuel_text IS NOT NULL AND fuel_text <> 'NaN' AND fuel IS NULL)"""
+
+
 SEED_TABLES = ("mines", "production_logs", "equipment_sensors")
 
 
