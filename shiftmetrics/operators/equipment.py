@@ -195,3 +195,22 @@ def equipment_downtime_intervals(readings: DataFrame, bucket: str = "hour") -> D
             .agg(F.min("timestamp").alias("start_ts"), F.max("timestamp").alias("end_ts"),
                  F.count(F.lit(1)).alias("readings"))
             .select("equipment_id", "start_ts", "end_ts", "readings"))
+
+
+# Fuel figures the feed sends when a sensor fails rather than measures.
+FUEL_SENTINEL = 9999.0
+
+
+def fuel_reading_faults_daily(readings: DataFrame) -> DataFrame:
+    """Per calendar day: readings and how many carry a missing, NaN, negative or sentinel fuel.
+
+    These faults bias the fleet's mean fuel and hence fuel efficiency; the
+    counts tell which days to distrust or re-ingest.
+    """
+    fuel = F.col("fuel_consumption")
+    return (readings.groupBy(calendar_day("timestamp").alias("date"))
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count(F.when(fuel.isNull(), 1)).alias("null_fuel"),
+                 F.count(F.when(F.isnan(fuel), 1)).alias("nan_fuel"),
+                 F.count(F.when(~F.isnan(fuel) & (fuel < 0), 1)).alias("negative_fuel"),
+                 F.count(F.when(fuel == FUEL_SENTINEL, 1)).alias("sentinel_fuel")))

@@ -7,7 +7,6 @@ same names; tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shiftmetrics.operators import equipment as eq
 from shiftmetrics.operators.kpi import readings_in_range
@@ -189,3 +188,18 @@ SCAN_SENSORS_RANGE_SQL = f"""
 SELECT * FROM equipment_sensors
 WHERE CAST("timestamp" AS DATE) BETWEEN DATE '{RANGE_START}' AND DATE '{RANGE_END}'
 ORDER BY "timestamp", equipment_id"""
+
+
+def fuel_reading_faults_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per calendar day: readings with missing, NaN, negative or sentinel fuel."""
+    return eq.fuel_reading_faults_daily(_sensors(spark, data_dir))
+
+
+FUEL_READING_FAULTS_DAILY_SQL = """
+SELECT CAST("timestamp" AS DATE) AS date, count(*) AS readings,
+       count(*) FILTER (WHERE fuel_consumption IS NULL) AS null_fuel,
+       count(*) FILTER (WHERE isnan(fuel_consumption)) AS nan_fuel,
+       count(*) FILTER (WHERE NOT isnan(fuel_consumption) AND fuel_consumption < 0)
+           AS negative_fuel,
+       count(*) FILTER (WHERE fuel_consumption = 9999.0) AS sentinel_fuel
+FROM equipment_sensors GROUP BY 1"""

@@ -7,6 +7,7 @@ same names; tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftmetrics.operators import weather as w
 from shiftmetrics.plans.common import AS_OF, WEATHER_END, WEATHER_START, read, store_for
@@ -177,3 +178,23 @@ SELECT date, count(*) AS fetches,
 FROM ({WEATHER_JSON_FLATTEN_SQL}) f
 WHERE date IS NOT NULL AND temperature_mean IS NOT NULL AND precipitation_sum IS NOT NULL
 GROUP BY date HAVING count(DISTINCT (temperature_mean, precipitation_sum)) >= 2"""
+
+
+def weather_source_mix_monthly(spark: SparkSession, data_dir: str, start: str = WEATHER_START,
+                               end: str = WEATHER_END, as_of: str = AS_OF) -> DataFrame:
+    """Per calendar month of [start, end]: days with observed and with stand-in weather.
+
+    Shows how much of any rain analysis over the month rests on imputation.
+    """
+    resolved = w.resolve_weather(spark, observed_weather(spark, data_dir), start, end, as_of)
+    return (resolved.groupBy(F.trunc("date", "month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("days"),
+                 F.count(F.when(F.col("weather_source") == "observed", 1)).alias("observed_days"),
+                 F.count(F.when(F.col("weather_source") == "imputed", 1)).alias("imputed_days")))
+
+
+WEATHER_SOURCE_MIX_MONTHLY_SQL = f"""
+SELECT CAST(date_trunc('month', date) AS DATE) AS month, count(*) AS days,
+       count(*) FILTER (WHERE weather_source = 'observed') AS observed_days,
+       count(*) FILTER (WHERE weather_source = 'imputed') AS imputed_days
+FROM ({RESOLVE_WEATHER_SQL}) r GROUP BY 1"""
