@@ -94,3 +94,19 @@ def test_stream_csv_ingest_matches_batch(spark, sf001):
     got = stream_sensor_csv_ingest(spark, sf001, settings)
     exp, _ = parse_sensor_csv(read_table(spark, sf001, "sensor_csv_lines"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in exp.collect())
+
+
+def test_seed_loads_only_empty_tables_and_reruns_load_nothing(spark, sf001):
+    from shiftmetrics.plans.ingest import seed_if_empty
+    st = TableStore(spark, tempfile.mkdtemp(prefix="seed-"))
+    # Production is already present; mines and readings are empty.
+    st.append("production_logs", read_table(spark, sf001, "production_logs"), load_id="existing")
+    first = {r.table_name: r for r in seed_if_empty(spark, sf001, store=st).collect()}
+    assert first["production_logs"].rows_loaded == 0
+    assert first["production_logs"].rows_before > 0
+    assert first["mines"].rows_before == 0 and first["mines"].rows_loaded > 0
+    assert first["equipment_sensors"].rows_before == 0
+    assert first["equipment_sensors"].rows_loaded > 0
+    again = {r.table_name: r for r in seed_if_empty(spark, sf001, store=st).collect()}
+    for name, row in again.items():
+        assert row.rows_loaded == 0 and row.rows_before == first[name].rows_after
