@@ -50,7 +50,7 @@ def _close(a, b, rel=1e-9, abs_=1e-6) -> bool:
     na, nb = _norm(a), _norm(b)
     if na[0] == "f" and nb[0] == "f":
         return math.isclose(na[1], nb[1], rel_tol=rel, abs_tol=abs_)
-    if na[0] == "f" and isinstance(b, int) or nb[0] == "f" and isinstance(a, int):
+    if (na[0] == "f" and isinstance(b, int)) or (nb[0] == "f" and isinstance(a, int)):
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
     return na == nb
 
