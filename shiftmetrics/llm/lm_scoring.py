@@ -14,6 +14,7 @@ contexts are left out if there are more than fit.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -62,13 +63,23 @@ def _find(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class ByteTrie:
-    """A pretrained PPM model over runs of ``order`` context bytes and one more."""
+    """A pretrained PPM model over runs of ``order`` context bytes and one more.
+
+    Only the runs and their counts are kept and sent; each process that scores
+    builds the levels from them when it first needs them.
+    """
 
     def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int = ORDER):
-        self.order = order
+        self.grams, self.counts, self.order = grams, counts, order
+
+    def __getstate__(self) -> dict:
+        return {"grams": self.grams, "counts": self.counts, "order": self.order}
+
+    @cached_property
+    def levels(self) -> list[Level]:
         levels: list[Level] = []
-        for k in range(order + 1):
-            entries, n = b.counted(grams & np.uint64((1 << (8 * (k + 1))) - 1), counts.astype(np.int64))
+        for k in range(self.order + 1):
+            entries, n = b.counted(self.grams & np.uint64((1 << (8 * (k + 1))) - 1), self.counts)
             contexts, kinds = np.unique(entries >> np.uint64(8), return_counts=True)
             owner = np.searchsorted(contexts, entries >> np.uint64(8))
             total = np.bincount(owner, weights=n, minlength=len(contexts))
@@ -77,8 +88,18 @@ class ByteTrie:
                 at, _ = _find(levels[-1].entries, entries & np.uint64((1 << (8 * k)) - 1))
                 less = np.bincount(owner, weights=levels[-1].counts[at], minlength=len(contexts))
             levels.append(Level(entries, n, contexts, total, kinds, less, kinds if k else kinds * 0))
-        self.levels = levels
-        self._slots = None
+        return levels
+
+    @cached_property
+    def slots(self) -> tuple[np.ndarray, np.ndarray, np.uint64]:
+        """Hash table of the runs seen in training with their log probabilities."""
+        top = self.levels[-1].entries
+        bits = max(10, (2 * len(top)).bit_length())
+        shift = np.uint64(64 - bits)
+        keys, values = np.full(1 << bits, np.uint64(2**64 - 1)), np.zeros(1 << bits, np.float32)
+        slot = (top * np.uint64(_SPREAD)) >> shift
+        keys[slot], values[slot] = top, self._escaping(top)
+        return keys, values, shift
 
     def _escaping(self, grams: np.ndarray) -> np.ndarray:
         """Log probability of each last byte given the bytes before it, from the longest context down."""
@@ -111,15 +132,7 @@ class ByteTrie:
 
         Entries seen in training are looked up in a hash table of their results.
         """
-        top = self.levels[-1].entries
-        if self._slots is None:
-            bits = max(10, (2 * len(top)).bit_length())
-            shift = np.uint64(64 - bits)
-            keys, values = np.full(1 << bits, np.uint64(2**64 - 1)), np.zeros(1 << bits, np.float32)
-            slot = (top * np.uint64(_SPREAD)) >> shift
-            keys[slot], values[slot] = top, self._escaping(top)
-            self._slots = keys, values, shift
-        keys, values, shift = self._slots
+        keys, values, shift = self.slots
         if len(grams) > LOOKUP_BYTES:
             return np.concatenate([self.log10(grams[i:i + LOOKUP_BYTES]) for i in range(0, len(grams), LOOKUP_BYTES)])
         slot = (grams * np.uint64(_SPREAD)) >> shift
@@ -183,7 +196,7 @@ def train_trie(stored: DataFrame, order: int = ORDER, max_entries: int = MAX_ENT
     if n > max_entries:
         least = counts.agg(F.percentile_approx("n", 1 - max_entries / n, 100_000)).first()[0]
         counts = counts.where(F.col("n") > least)
-    found = counts.toPandas().sort_values("gram")
+    found = counts.toArrow()
     return ByteTrie(found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy(), order)
 
 
