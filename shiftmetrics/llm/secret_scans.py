@@ -191,6 +191,10 @@ def _listed(spans: Column, rules: tuple[SecretRule, ...]) -> Column:
         ":", F.get(kinds, s["order"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _count_of(order: int) -> Column:
+    return F.size(F.filter("_spans", lambda s: s["order"] == order)).cast("long")
+
+
 def secret_spans(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, n_base: int = len(BASE_RULES)) -> DataFrame:
     """Secrets per document: a count ``n_<kind>`` for each base rule and all spans.
 
@@ -201,8 +205,7 @@ def secret_spans(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, n_base:
     rows = _with_spans(docs.select("doc_id", "text"), rules)
     base = F.filter("_spans", lambda s: s["order"] < n_base)
     return rows.select(
-        "doc_id", *[F.size(F.filter("_spans", lambda s, i=i: s["order"] == i)).cast("long").alias(f"n_{r.kind}")
-                    for i, r in enumerate(rules[:n_base])],
+        "doc_id", *[_count_of(i).alias(f"n_{r.kind}") for i, r in enumerate(rules[:n_base])],
         F.sha2(_listed(base, rules), 256).alias("base_sha256"), _listed(F.col("_spans"), rules).alias("spans"))
 
 
