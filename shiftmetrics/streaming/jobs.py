@@ -1,30 +1,30 @@
 """Structured Streaming jobs that keep daily and hourly aggregates and ingest tables current.
 
-Sources are Parquet folders read with ``readStream``: files are picked up in
-arrival order, ``maxFilesPerTrigger`` files per micro-batch. Every job keeps
-its progress in a checkpoint folder, so a restart resumes where it stopped.
-
-Aggregates run as stateful ``update``-mode aggregations: each micro-batch
-emits the current totals of the keys it touched. A ``foreachBatch`` sink
-writes those rows as one load per batch id into a changelog table (a
-re-executed batch overwrites its own load), and readers take the newest row
-per key. Late rows still count: the watermark only bounds how long state is
-kept, and the allowance defaults to well beyond the ten days the feeds may lag.
+Sources are Parquet folders read with ``readStream``. Every job keeps its
+progress in a checkpoint folder, so a restart resumes where it stopped.
+
+Each micro-batch is aggregated on its own and its sums and counts are written
+under the batch's id; a re-executed batch overwrites its own. Readers add them up
+per key. So a row counts whenever it arrives, however late, and no state is kept.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shiftmetrics.functions.columns import ACTIVE_STATUS, nan_to_null, positive
-from shiftmetrics.session import new_run_dir
+from shiftmetrics.plans.common import store_for
+from shiftmetrics.session import lasting_dir, new_run_dir
+from shiftmetrics.sinks.store import TableStore
 from shiftmetrics.sources.dump import parse_inserts
-from shiftmetrics.sources.sensor_csv import parse_sensor_csv
-from shiftmetrics.sources.tables import schema_of
+from shiftmetrics.sources.sensor_csv import parse_sensor_csv, readings_for_table
+from shiftmetrics.sources.tables import empty_table, schema_of
 
 
 @dataclass(frozen=True)
@@ -32,13 +32,14 @@ class StreamSettings:
     """Where a streaming job keeps its output and progress, and how it paces input."""
     output_dir: str
     checkpoint_dir: str
-    files_per_trigger: int = 1
-    allowed_lateness: str = "30 days"
+    files_per_trigger: int | None = None
     available_now: bool = True
 
 
-def default_settings(spark: SparkSession, job: str) -> StreamSettings:
-    base = new_run_dir(spark, job)
+def default_settings(spark: SparkSession, data_dir: str, job: str) -> StreamSettings:
+    """Lasting folders, where the session names a store, so that the next call resumes."""
+    lasting = lasting_dir(spark, data_dir)
+    base = f"{lasting}/streams/{job}" if lasting else new_run_dir(spark, job)
     return StreamSettings(output_dir=f"{base}/output", checkpoint_dir=f"{base}/checkpoint")
 
 
@@ -59,13 +60,14 @@ def source_path(spark: SparkSession, root: str, name: str) -> str:
 
 def read_stream(spark: SparkSession, path: str, schema: StructType,
                 settings: StreamSettings) -> DataFrame:
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", settings.files_per_trigger)
-            .parquet(path))
+    reader = spark.readStream.schema(schema)
+    if settings.files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", settings.files_per_trigger)
+    return reader.parquet(path)
 
 
-def _run(query_df: DataFrame, settings: StreamSettings, sink, output_mode: str) -> None:
-    writer = (query_df.writeStream.outputMode(output_mode)
+def _run(query_df: DataFrame, settings: StreamSettings, sink) -> None:
+    writer = (query_df.writeStream.outputMode("append")
               .option("checkpointLocation", settings.checkpoint_dir)
               .foreachBatch(sink))
     writer = writer.trigger(availableNow=True) if settings.available_now else writer.trigger(
@@ -75,23 +77,27 @@ def _run(query_df: DataFrame, settings: StreamSettings, sink, output_mode: str)
         query.awaitTermination()
 
 
-def _changelog_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
-
-
-def read_changelog(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Newest row per key across the loads written by the changelog sink."""
+def _batches(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Rows written by all batches so far, with the columns of ``like``."""
     p, fs = _fs(spark, path)
     if not fs.exists(p):
-        return None
-    log = spark.read.parquet(path)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
+        return like.limit(0)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
+
+
+def _summed(spark: SparkSession, data_dir: str, table: str, keys: list[str],
+            partial: Callable[[DataFrame], DataFrame], settings: StreamSettings) -> DataFrame:
+    """Stream ``table``, write ``partial`` sums of each batch, and add them up per key."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        partial(batch).write.mode("overwrite").parquet(f"{settings.output_dir}/batch_id={batch_id}")
+
+    rows = read_stream(spark, source_path(spark, data_dir, table), schema_of(table), settings)
+    _run(rows, settings, write)
+    sums = _batches(spark, settings.output_dir, partial(empty_table(spark, table)))
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in keys])
 
 
-# -- stateful aggregates ----------------------------------------------------
+# -- aggregates ---------------------------------------------------------------
 
 # The final state of the per-day fleet stream, as SQL over the whole table.
 STREAM_FLEET_DAILY_SQL = """
@@ -114,19 +120,12 @@ SELECT date, sum(tons_extracted) AS total_production_daily,
            AS average_quality_grade, count(*) AS shifts_count
 FROM production_logs WHERE tons_extracted > 0 AND NOT isnan(tons_extracted) GROUP BY date"""
 
-def _event_time(df: DataFrame, column: str) -> DataFrame:
-    """Add ``event_ts``: the zone-less event time as Spark's TIMESTAMP (session zone UTC),
-    the type watermarks require."""
-    return df.withColumn("event_ts", F.col(column).cast("timestamp"))
-
 
-def _fleet_daily_state(readings: DataFrame, lateness: str) -> DataFrame:
-    return (_event_time(readings, "timestamp").withWatermark("event_ts", lateness)
-            .groupBy(F.to_date("timestamp").alias("date"))
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.sum(F.when(F.col("status") == ACTIVE_STATUS, 1).otherwise(0)).alias("active"),
-                 F.sum(nan_to_null("fuel_consumption")).alias("fuel_sum"),
-                 F.count(nan_to_null("fuel_consumption")).alias("fuel_n")))
+def _reading_sums() -> list[Column]:
+    fuel = nan_to_null("fuel_consumption")
+    return [F.count(F.lit(1)).alias("readings"),
+            F.sum(F.when(F.col("status") == ACTIVE_STATUS, 1).otherwise(0)).alias("active_readings"),
+            F.sum(fuel).alias("fuel_sum"), F.count(fuel).alias("fuel_n")]
 
 
 def stream_fleet_daily(spark: SparkSession, data_dir: str,
@@ -135,37 +134,24 @@ def stream_fleet_daily(spark: SparkSession, data_dir: str,
 
     The final rows equal the batch ``fleet_daily_pooled``.
     """
-    settings = settings or default_settings(spark, "stream_fleet_daily")
-    readings = read_stream(spark, source_path(spark, data_dir, "equipment_sensors"),
-                           schema_of("equipment_sensors"), settings)
-    _run(_fleet_daily_state(readings, settings.allowed_lateness), settings,
-         _changelog_sink(settings.output_dir), "update")
-    state = read_changelog(spark, settings.output_dir, ["date"])
-    return state.select("date", "readings",
-                        (F.col("active") * 100.0 / F.col("readings")).alias("utilization"),
-                        (F.col("fuel_sum") / F.col("fuel_n")).alias("avg_fuel"))
+    sums = _summed(spark, data_dir, "equipment_sensors", ["date"],
+                   lambda rows: rows.groupBy(F.to_date("timestamp").alias("date")).agg(*_reading_sums()),
+                   settings or default_settings(spark, data_dir, "stream_fleet_daily"))
+    return sums.select("date", "readings",
+                       (F.col("active_readings") * 100.0 / F.col("readings")).alias("utilization"),
+                       F.try_divide("fuel_sum", "fuel_n").alias("avg_fuel"))
 
 
 def stream_equipment_hourly(spark: SparkSession, data_dir: str,
                             settings: StreamSettings | None = None) -> DataFrame:
     """Per machine and clock hour: readings, active readings, mean fuel, as readings stream in."""
-    settings = settings or default_settings(spark, "stream_equipment_hourly")
-    readings = read_stream(spark, source_path(spark, data_dir, "equipment_sensors"),
-                           schema_of("equipment_sensors"), settings)
-    hourly = (_event_time(readings.where(F.col("equipment_id").isNotNull()), "timestamp")
-              .withWatermark("event_ts", settings.allowed_lateness)
-              .groupBy("equipment_id", F.window("event_ts", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("readings"),
-                   F.sum(F.when(F.col("status") == ACTIVE_STATUS, 1).otherwise(0))
-                   .alias("active_readings"),
-                   F.sum(nan_to_null("fuel_consumption")).alias("fuel_sum"),
-                   F.count(nan_to_null("fuel_consumption")).alias("fuel_n"))
-              .select("equipment_id", F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      "readings", "active_readings", "fuel_sum", "fuel_n"))
-    _run(hourly, settings, _changelog_sink(settings.output_dir), "update")
-    state = read_changelog(spark, settings.output_dir, ["equipment_id", "window_start"])
-    return state.select("equipment_id", "window_start", "readings", "active_readings",
-                        (F.col("fuel_sum") / F.col("fuel_n")).alias("avg_fuel"))
+    hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz").alias("window_start")
+    sums = _summed(spark, data_dir, "equipment_sensors", ["equipment_id", "window_start"],
+                   lambda rows: (rows.where(F.col("equipment_id").isNotNull())
+                                 .groupBy("equipment_id", hour).agg(*_reading_sums())),
+                   settings or default_settings(spark, data_dir, "stream_equipment_hourly"))
+    return sums.select("equipment_id", "window_start", "readings", "active_readings",
+                       F.try_divide("fuel_sum", "fuel_n").alias("avg_fuel"))
 
 
 def stream_production_daily(spark: SparkSession, data_dir: str,
@@ -175,66 +161,56 @@ def stream_production_daily(spark: SparkSession, data_dir: str,
     Corrections and backfills are further rows and simply add to their day.
     The final rows equal the batch ``daily_production_positive``.
     """
-    settings = settings or default_settings(spark, "stream_production_daily")
-    logs = read_stream(spark, source_path(spark, data_dir, "production_logs"),
-                       schema_of("production_logs"), settings)
     grade = nan_to_null("quality_grade")
-    daily = (logs.where(positive("tons_extracted"))
-             .withColumn("event_ts", F.col("date").cast("timestamp"))
-             .withWatermark("event_ts", settings.allowed_lateness)
-             .groupBy("date")
-             .agg(F.sum("tons_extracted").alias("total_production_daily"),
-                  F.sum(grade).alias("grade_sum"), F.count(grade).alias("grade_n"),
-                  F.count(F.lit(1)).alias("shifts_count")))
-    _run(daily, settings, _changelog_sink(settings.output_dir), "update")
-    state = read_changelog(spark, settings.output_dir, ["date"])
-    return state.select("date", "total_production_daily",
-                        (F.col("grade_sum") / F.col("grade_n")).alias("average_quality_grade"),
-                        "shifts_count")
+    sums = _summed(spark, data_dir, "production_logs", ["date"],
+                   lambda rows: rows.where(positive("tons_extracted")).groupBy("date").agg(
+                       F.sum("tons_extracted").alias("total_production_daily"), F.sum(grade).alias("grade_sum"),
+                       F.count(grade).alias("grade_n"), F.count(F.lit(1)).alias("shifts_count")),
+                   settings or default_settings(spark, data_dir, "stream_production_daily"))
+    return sums.select("date", "total_production_daily",
+                       F.try_divide("grade_sum", "grade_n").alias("average_quality_grade"), "shifts_count")
 
 
 # -- ingest -------------------------------------------------------------------
 
-def _append_sink(rows_path: str, rejects_path: str, parse):
-    """Parse each micro-batch and write rows and rejects as loads named by batch id."""
+def _ingested(spark: SparkSession, data_dir: str, source: str, target: str, quarantine: str,
+              parse: Callable, shaped: Callable[[DataFrame], DataFrame],
+              settings: StreamSettings, store: TableStore) -> DataFrame:
+    """Parse each batch of landed lines and append its rows to ``target``; returns all rows so far."""
+    stream = hashlib.md5(settings.checkpoint_dir.encode()).hexdigest()[:12]
+
     def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{settings.output_dir}/rows/batch_id={batch_id}"
         rows, rejects = parse(batch)
-        rows.write.mode("overwrite").parquet(f"{rows_path}/batch_id={batch_id}")
-        rejects.write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
-    return write
-
+        rows.write.mode("overwrite").parquet(path)
+        store.append(quarantine, rejects, load_id=f"stream-{stream}-{batch_id}")
+        store.append(target, shaped(spark.read.schema(rows.schema).parquet(path)), load_id=f"stream-{stream}-{batch_id}")
 
-def _read_loads(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop("batch_id")
+    _run(read_stream(spark, source_path(spark, data_dir, source), schema_of(source), settings), settings, write)
+    return _batches(spark, f"{settings.output_dir}/rows", parse(empty_table(spark, source))[0])
 
 
-def stream_dump_ingest(spark: SparkSession, data_dir: str,
-                       settings: StreamSettings | None = None) -> DataFrame:
-    """Ingest SQL dump lines as files land: parsed production rows and quarantined inserts.
+def stream_dump_ingest(spark: SparkSession, data_dir: str, settings: StreamSettings | None = None,
+                       store: TableStore | None = None) -> DataFrame:
+    """Append production rows of SQL dumps to ``production_logs`` as files land.
 
-    Each landed file of lines is one unit; the rows written equal the batch
+    Each landed file of lines is one unit; the rows equal the batch
     ``ingest_dump_production`` whatever the arrival order.
     """
-    settings = settings or default_settings(spark, "stream_dump_ingest")
-    lines = read_stream(spark, source_path(spark, data_dir, "insert_dump_lines"),
-                        schema_of("insert_dump_lines"), settings)
-    rows_path, rejects_path = f"{settings.output_dir}/rows", f"{settings.output_dir}/quarantine"
-    _run(lines, settings,
-         _append_sink(rows_path, rejects_path, lambda b: parse_inserts(b, "production_logs")),
-         "append")
-    return _read_loads(spark, rows_path)
+    return _ingested(spark, data_dir, "insert_dump_lines", "production_logs", "dump_quarantine",
+                     lambda lines: parse_inserts(lines, "production_logs"), lambda rows: rows.drop("line_id"),
+                     settings or default_settings(spark, data_dir, "stream_dump_ingest"),
+                     store_for(spark, data_dir, "stream_dump_ingest", store))
 
 
-def stream_sensor_csv_ingest(spark: SparkSession, data_dir: str,
-                             settings: StreamSettings | None = None) -> DataFrame:
-    """Ingest sensor CSV files as they land; each file's header governs its records.
+def stream_sensor_csv_ingest(spark: SparkSession, data_dir: str, settings: StreamSettings | None = None,
+                             store: TableStore | None = None) -> DataFrame:
+    """Append readings of sensor CSV files to ``equipment_sensors`` as files land.
 
     A landed Parquet file of lines holds whole CSV files, so every
     micro-batch carries the headers of the records it parses.
     """
-    settings = settings or default_settings(spark, "stream_sensor_csv_ingest")
-    lines = read_stream(spark, source_path(spark, data_dir, "sensor_csv_lines"),
-                        schema_of("sensor_csv_lines"), settings)
-    rows_path, rejects_path = f"{settings.output_dir}/rows", f"{settings.output_dir}/quarantine"
-    _run(lines, settings, _append_sink(rows_path, rejects_path, parse_sensor_csv), "append")
-    return _read_loads(spark, rows_path)
+    return _ingested(spark, data_dir, "sensor_csv_lines", "equipment_sensors", "sensor_csv_quarantine",
+                     parse_sensor_csv, readings_for_table,
+                     settings or default_settings(spark, data_dir, "stream_sensor_csv_ingest"),
+                     store_for(spark, data_dir, "stream_sensor_csv_ingest", store))
