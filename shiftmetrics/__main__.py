@@ -55,7 +55,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     from shiftmetrics.session import build_session
     spark = build_session()
-    params = dict(p.split("=", 1) for p in args.param)
+    declared = inspect.signature(registry[args.job]).parameters
+    params = {}
+    for name, value in (p.split("=", 1) for p in args.param):
+        default = declared[name].default if name in declared else None
+        params[name] = type(default)(value) if isinstance(default, (int, float)) else value
     result = registry[args.job](spark, args.data_dir, **params)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

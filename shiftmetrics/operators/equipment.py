@@ -127,7 +127,7 @@ def sensor_id_variants(readings: DataFrame) -> DataFrame:
     """Machine ids spelled several ways that differ only in case or outer white space."""
     per_text = (readings.where(F.col("equipment_id").isNotNull())
                 .groupBy("equipment_id").agg(F.count(F.lit(1)).alias("n")))
-    return (per_text.groupBy(F.upper(F.trim(F.col("equipment_id"))).alias("canonical_id"))
+    return (per_text.groupBy(F.upper(F.btrim(F.col("equipment_id"), F.lit(" \t\n\r\f\v"))).alias("canonical_id"))
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("readings"))
             .where(F.col("variants") > 1))
 

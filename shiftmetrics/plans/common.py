@@ -8,9 +8,11 @@ write them into a ``TableStore`` before returning.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shiftmetrics.session import new_run_dir
+from shiftmetrics.session import lasting_dir, new_run_dir
 from shiftmetrics.sinks.store import TableStore
 from shiftmetrics.sources.tables import read_table
 
@@ -29,12 +31,24 @@ HISTORY_DAYS = 90
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Table ``name`` as earlier jobs left it in the lasting store, else as landed in ``data_dir``."""
+    root = lasting_dir(spark, data_dir)
+    if root:
+        return TableStore(spark, root, fallback=data_dir).read(name)
     return read_table(spark, data_dir, name)
 
 
 def store_for(spark: SparkSession, data_dir: str, job: str,
               store: TableStore | None = None) -> TableStore:
-    """The given store, or a fresh one for this run that reads ``data_dir`` as its base."""
+    """The given store, else the lasting one of ``data_dir``, else a fresh one for this run.
+
+    Tables that the store lacks are read from ``data_dir``.
+    """
     if store is not None:
         return store
-    return TableStore(spark, new_run_dir(spark, job), fallback=data_dir)
+    return TableStore(spark, lasting_dir(spark, data_dir) or new_run_dir(spark, job), fallback=data_dir)
+
+
+def source_id(data_dir: str) -> str:
+    """Names the load that holds a job's findings about the tables of ``data_dir``."""
+    return "of-" + hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]

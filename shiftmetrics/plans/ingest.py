@@ -1,20 +1,58 @@
 """Ingest jobs: rows from landed SQL dumps and sensor CSV files, and first-time seeding.
 
 Parsed rows are appended to their tables and unparseable lines to quarantine
-tables, each as one all-or-nothing load whose id is derived from the input,
-so a rerun after a stop replaces its own partial load instead of adding rows
-twice.
+tables. Each load is all or nothing, and ``loaded_files`` names the landed files
+it holds, so files already loaded are skipped and new ones are added to them.
 """
 
 from __future__ import annotations
 
+import hashlib
+import warnings
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shiftmetrics.plans.common import read, store_for
 from shiftmetrics.sinks.store import TableStore
 from shiftmetrics.sources import dump
 from shiftmetrics.sources.dump import parse_inserts
 from shiftmetrics.sources.sensor_csv import parse_sensor_csv, readings_for_table
+from shiftmetrics.sources.tables import has_table
+
+
+def load_new_files(st: TableStore, lines: DataFrame, target: str, parse: Callable, quarantine: str,
+                   shaped: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Parse the files of ``lines`` that ``target`` does not hold yet, append and return their rows.
+
+    The files are noted before the rows are written; a note counts only once its
+    load is complete, so a stopped run is made up for by the next one.
+    """
+    loads = st.loads(target)
+    held = (st.read("loaded_files").where((F.col("target") == target) & F.col("load_id").isin(loads))
+            .select("file_name").distinct())
+    if loads:
+        lines = lines.join(held, "file_name", "left_anti").select(*lines.columns)
+    files = lines.select("file_name").distinct()
+    found = files.agg(F.count("*"), F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()
+    rows, rejects = parse(lines)
+    if found[0]:
+        load_id = f"files-{found[0]}-{hashlib.md5(str(found[1]).encode()).hexdigest()[:12]}"
+        st.append("loaded_files", files.select(F.lit(target).alias("target"), F.lit(load_id).alias("load_id"), "file_name"),
+                  load_id=f"{target}-{load_id}")
+        st.append(quarantine, rejects, load_id=f"{target}-{load_id}")
+        st.append(target, shaped(rows), load_id=load_id)
+    return rows
+
+
+def _without_line(rows: DataFrame) -> DataFrame:
+    return rows.drop("line_id")
+
+
+def _by_time(readings: DataFrame) -> DataFrame:
+    """Stored readings in time order, so that scans of a date range skip most of them."""
+    return readings_for_table(readings).sort("timestamp")
 
 
 def _dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,17 +66,22 @@ def ingest_dump_production(spark: SparkSession, data_dir: str,
     The rows are appended to ``production_logs`` and unparseable production
     inserts to ``dump_quarantine``.
     """
-    rows, rejects = parse_inserts(_dump_lines(spark, data_dir), "production_logs")
     st = store_for(spark, data_dir, "ingest_dump_production", store)
-    st.append("dump_quarantine", rejects, load_id="dump-production_logs")
-    st.append("production_logs", rows.drop("line_id"), load_id="dump")
-    return rows
+    return load_new_files(st, _dump_lines(spark, data_dir), "production_logs", lambda x: parse_inserts(x, "production_logs"),
+                          "dump_quarantine", _without_line)
 
 
 def _sql_text(pattern: str) -> str:
     return pattern.replace("'", "''")
 
 
+# Shapes of a dump statement for the SQL statements, which know no possessive repeats.
+_SQL_VALUE = r"(?:'(?:[^'\\]|\\.)*'|[^,'\s()]+)"
+_SQL_VALUES = rf"^\s*{_SQL_VALUE}(\s*,\s*{_SQL_VALUE})*\s*$"
+_SQL_INSERT = r"(?i)^\s*insert\s+into\s+\w+\.(\w+)"
+_SQL_STATEMENT = (r"(?i)^\s*insert\s+into\s+(\w+)\.(\w+)\s*\(([^)]*)\)\s*values\s*"
+                  r"\(((?:[^'()]|'(?:[^'\\]|\\.)*')*)\)\s*;?\s*(?:--.*)?$")
+
 # Number and integer shapes accepted in dump values, as in the parser.
 _SQL_CHECKS = {
     "date": (r"^\d{4}-\d{2}-\d{2}$", "DATE"),
@@ -50,7 +93,7 @@ _SQL_CHECKS = {
 def _dump_sql(table: str) -> str:
     """The rows of one-row inserts into ``table`` as SQL over ``insert_dump_lines``."""
     columns = dump.TABLE_COLUMNS[table]
-    stmt, prefix = _sql_text(dump._STATEMENT), _sql_text(dump._INSERT_PREFIX)
+    stmt, prefix = _sql_text(_SQL_STATEMENT), _sql_text(_SQL_INSERT)
 
     def raw(n: str) -> str:
         tok = f"tokens[list_position(names, '{n}')]"
@@ -75,9 +118,9 @@ c AS (SELECT line_id, regexp_extract(t, '{stmt}', 2) AS tbl,
       FROM l WHERE regexp_extract(t, '{prefix}', 1) = '{table}'),
 s AS (SELECT line_id,
              list_transform(string_split(cols_text, ','), lambda x: lower(trim(x))) AS names,
-             regexp_extract_all(vals_text, '{_sql_text(dump._VALUE)}', 0) AS tokens
+             regexp_extract_all(vals_text, '{_sql_text(_SQL_VALUE)}', 0) AS tokens
       FROM c WHERE tbl = '{table}'
-        AND regexp_matches(vals_text, '{_sql_text(dump._VALUES_LIST)}')),
+        AND regexp_matches(vals_text, '{_sql_text(_SQL_VALUES)}')),
 r AS (SELECT line_id, {", ".join(raw(n) for n in columns)} FROM s
       WHERE len(names) = len(tokens) AND len(list_distinct(names)) = len(names)),
 t AS (SELECT *, {", ".join(typed(n, k) for n, k in columns.items())} FROM r)
@@ -94,11 +137,9 @@ def ingest_dump_mines(spark: SparkSession, data_dir: str,
     The rows are appended to ``mines`` and unparseable mine inserts to
     ``dump_quarantine``.
     """
-    rows, rejects = parse_inserts(_dump_lines(spark, data_dir), "mines")
     st = store_for(spark, data_dir, "ingest_dump_mines", store)
-    st.append("dump_quarantine", rejects, load_id="dump-mines")
-    st.append("mines", rows.drop("line_id"), load_id="dump")
-    return rows
+    return load_new_files(st, _dump_lines(spark, data_dir), "mines", lambda x: parse_inserts(x, "mines"),
+                          "dump_quarantine", _without_line)
 
 
 INGEST_DUMP_MINES_SQL = _dump_sql("mines")
@@ -111,11 +152,9 @@ def ingest_sensor_csv(spark: SparkSession, data_dir: str,
     Readings are appended to ``equipment_sensors`` and malformed records to
     ``sensor_csv_quarantine``.
     """
-    readings, rejects = parse_sensor_csv(read(spark, data_dir, "sensor_csv_lines"))
     st = store_for(spark, data_dir, "ingest_sensor_csv", store)
-    st.append("sensor_csv_quarantine", rejects, load_id="csv")
-    st.append("equipment_sensors", readings_for_table(readings), load_id="csv")
-    return readings
+    return load_new_files(st, read(spark, data_dir, "sensor_csv_lines"), "equipment_sensors", parse_sensor_csv,
+                          "sensor_csv_quarantine", _by_time)
 
 
 def _csv_field(name: str) -> str:
@@ -161,26 +200,28 @@ def seed_if_empty(spark: SparkSession, data_dir: str,
     """Load each of mines, production logs and readings only if that table is empty.
 
     Missing tables are created first. Each table is judged on its own, so
-    loaded production does not block the sensors. Every load is one
-    all-or-nothing append with a fixed id, so a rerun after a stop loads no
-    row twice. Returns one row per table: rows before, loaded and after.
+    loaded production does not block the sensors. Without landed sensor files the
+    readings stay empty. Returns one row per table: rows before, loaded and after.
     """
     st = store_for(spark, data_dir, "seed_if_empty", store)
     for name in SEED_TABLES:
         st.create_if_missing(name)
-    lines = _dump_lines(spark, data_dir)
-    sources = {
-        "mines": lambda: parse_inserts(lines, "mines")[0].drop("line_id"),
-        "production_logs": lambda: parse_inserts(lines, "production_logs")[0].drop("line_id"),
-        "equipment_sensors": lambda: readings_for_table(
-            parse_sensor_csv(read(spark, data_dir, "sensor_csv_lines"))[0]),
-    }
+    def load(name: str) -> None:
+        if name != "equipment_sensors":
+            load_new_files(st, _dump_lines(spark, data_dir), name, lambda x: parse_inserts(x, name),
+                           "dump_quarantine", _without_line)
+        elif has_table(spark, data_dir, "sensor_csv_lines"):
+            load_new_files(st, read(spark, data_dir, "sensor_csv_lines"), name, parse_sensor_csv,
+                           "sensor_csv_quarantine", _by_time)
+        else:
+            warnings.warn("no sensor_csv_lines landed; equipment_sensors stays empty", stacklevel=2)
+
     report = []
     for name in SEED_TABLES:
         before = st.read(name).count()
         loaded = 0
         if before == 0:
-            st.append(name, sources[name](), load_id="seed")
+            load(name)
             loaded = st.read(name).count()
         report.append((name, before, loaded, before + loaded))
     return spark.createDataFrame(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftmetrics.operators import production as prod
-from shiftmetrics.plans.common import RANGE_END, RANGE_START, read, store_for
+from shiftmetrics.plans.common import RANGE_END, RANGE_START, read, source_id, store_for
 from shiftmetrics.sinks.store import TableStore
 
 # Positive rows: tonnage above 0 (NULL and NaN never), grade NaN made NULL.
@@ -125,12 +125,13 @@ def production_invalid_rows(spark: SparkSession, data_dir: str,
                             store: TableStore | None = None) -> DataFrame:
     """Rows the KPI jobs reject or clamp, with the first failing check.
 
-    The rows are also appended to the ``production_quarantine`` table.
+    They are also written to the ``production_quarantine`` table, in place of what
+    an earlier run found in the same source.
     """
     bad = prod.production_invalid_rows(read(spark, data_dir, "production_logs"))
     st = store_for(spark, data_dir, "production_invalid_rows", store)
-    st.append("production_quarantine", bad, load_id="production_logs")
-    return st.read("production_quarantine")
+    st.append("production_quarantine", bad, load_id=source_id(data_dir))
+    return bad
 
 
 PRODUCTION_INVALID_ROWS_SQL = """

@@ -15,6 +15,7 @@ from shiftmetrics.operators.features import KPI_BASE, kpi_history
 from shiftmetrics.plans.common import AS_OF, HISTORY_DAYS, TREND_END, TREND_START, read, \
     store_for
 from shiftmetrics.sinks.store import TableStore
+from shiftmetrics.sources.tables import schema_of
 from shiftmetrics.sources.tables import KPI_COLUMNS
 
 KPI_TABLE = "daily_production_metrics"
@@ -76,10 +77,11 @@ def rain_production_correlation(spark: SparkSession, data_dir: str) -> DataFrame
     rain, tons = nan_to_null("rainfall_mm"), F.col("total_production_daily")
     rows = k.where((nan_to_null("total_production_daily") > 0) & rain.isNotNull()).select(
         rain.alias("r"), tons.alias("t"))
-    agg = rows.agg(F.count(F.lit(1)).alias("n"), F.corr("r", "t").alias("c"),
-                   F.var_pop("r").alias("vr"), F.var_pop("t").alias("vt"))
-    return agg.select("n", F.when((F.col("n") >= 2) & (F.col("vr") > 0) & (F.col("vt") > 0),
-                                  F.col("c")).alias("correlation"))
+    agg = rows.agg(F.count(F.lit(1)).alias("n"), F.covar_pop("r", "t").alias("c"),
+                   F.stddev_pop("r").alias("sr"), F.stddev_pop("t").alias("st"))
+    # Constant rain or production has no correlation.
+    return agg.select("n", F.when(F.col("n") >= 2, F.try_divide("c", F.col("sr") * F.col("st")))
+                      .alias("correlation"))
 
 
 RAIN_PRODUCTION_CORRELATION_SQL = """
@@ -150,10 +152,11 @@ def validation_log_entry(spark: SparkSession, data_dir: str,
 
     No row (and nothing appended) when the table is valid.
     """
-    entry = quality.validation_log_entry(quality.validation_report(_kpis(spark, data_dir)))
-    st = store_for(spark, data_dir, "validation_log_entry", store)
-    st.append("validation_log", entry)
-    return st.read("validation_log")
+    entry = quality.validation_log_entry(quality.validation_report(_kpis(spark, data_dir))).collect()
+    entry = spark.createDataFrame(entry, schema_of("validation_log"))
+    if not entry.isEmpty():
+        store_for(spark, data_dir, "validation_log_entry", store).append("validation_log", entry)
+    return entry
 
 
 def latest_metrics(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:

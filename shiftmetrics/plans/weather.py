@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftmetrics.operators import weather as w
-from shiftmetrics.plans.common import AS_OF, WEATHER_END, WEATHER_START, read, store_for
+from shiftmetrics.plans.common import AS_OF, WEATHER_END, WEATHER_START, read, source_id, store_for
 from shiftmetrics.sinks.store import TableStore
 from shiftmetrics.sources import weather as src
 
@@ -138,8 +138,8 @@ def weather_payload_rejects(spark: SparkSession, data_dir: str,
     """Responses that yield no daily figures, with the reason; also quarantined."""
     rejects = src.weather_payload_rejects(_payloads(spark, data_dir))
     st = store_for(spark, data_dir, "weather_payload_rejects", store)
-    st.append("weather_payload_quarantine", rejects, load_id="weather_payloads")
-    return st.read("weather_payload_quarantine")
+    st.append("weather_payload_quarantine", rejects, load_id=source_id(data_dir))
+    return rejects
 
 
 WEATHER_PAYLOAD_REJECTS_SQL = """

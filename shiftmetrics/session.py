@@ -15,6 +15,7 @@ only the settings below matter:
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -91,6 +92,19 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rsplit("/", 1)[0] + "/shiftmetrics-store"
 
 
+def lasting_dir(spark: SparkSession, data_dir: str) -> str | None:
+    """The folder that all jobs over ``data_dir`` share, if ``spark.shiftmetrics.store.dir`` is set.
+
+    Tables, models and stream progress in it outlive a run.
+    """
+    configured = spark.conf.get(STORE_DIR_CONF, None)
+    if not configured:
+        return None
+    data_dir = data_dir.rstrip("/")
+    digest = hashlib.md5(data_dir.encode()).hexdigest()[:8]
+    return f"{configured.rstrip('/')}/{data_dir.rsplit('/', 1)[-1]}-{digest}"
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared store root."""
     return f"{shared_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"

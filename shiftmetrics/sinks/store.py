@@ -95,6 +95,13 @@ class TableStore:
         return [f"{vdir}/{d}" for d in sorted(self._list_dirs(vdir))
                 if d.startswith("load=") and self._exists(f"{vdir}/{d}/_SUCCESS")]
 
+    def loads(self, name: str) -> list[str]:
+        """Ids of the complete loads that make up the current version of ``name``."""
+        version = self.current_version(name)
+        if version is None:
+            return []
+        return [p.rsplit("/load=", 1)[1] for p in self._load_paths(name, version)]
+
     # -- reads ---------------------------------------------------------------
     def exists(self, name: str) -> bool:
         if self.current_version(name) is not None:

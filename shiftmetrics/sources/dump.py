@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One value: a single-quoted string with backslash escapes, or an unquoted word.
-_QUOTED = r"'(?:[^'\\]|\\.)*'"
+# Repeats are possessive: they never give text back, so long values need no deep recursion.
+_QUOTED = r"'(?:[^'\\]++|\\.)*+'"
 _VALUE = rf"(?:{_QUOTED}|[^,'\s()]+)"
 # A values list that is exactly values separated by commas.
 _VALUES_LIST = rf"^\s*{_VALUE}(?:\s*,\s*{_VALUE})*\s*$"
 # The statement, with an optional ';' and an optional trailing '--' comment.
 _STATEMENT = (r"(?i)^\s*INSERT\s+INTO\s+(\w+)\.(\w+)\s*\(([^)]*)\)\s*VALUES\s*"
-              rf"\(((?:[^'()]|{_QUOTED})*)\)\s*;?\s*(?:--.*)?$")
+              rf"\(((?:[^'()]++|{_QUOTED})*+)\)\s*;?\s*(?:--.*)?$")
 # The start of an insert into a table, used to tell cut-off inserts from other lines.
 _INSERT_PREFIX = r"(?i)^\s*INSERT\s+INTO\s+\w+\.(\w+)"
 

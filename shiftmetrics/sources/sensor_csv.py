@@ -40,7 +40,7 @@ def parse_sensor_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
                        F.transform(F.split(_line_text(), ","),
                                    lambda h: F.lower(F.trim(F.regexp_replace(h, '"', ""))))
                        .alias("header")))
-    records = (lines.where((F.col("line_no") > 1) & (F.trim(_line_text()) != ""))
+    records = (lines.where((F.col("line_no") > 1) & _line_text().rlike(r"\S"))
                .select("line_id", "file_name", "line_no", "line",
                        F.split(_line_text(), ",", -1).alias("fields")))
     joined = records.join(headers, "file_name", "left")

@@ -42,6 +42,11 @@ SCHEMAS: dict[str, str] = {
                              "reason STRING",
     "weather_payload_quarantine": "payload_id BIGINT, fetched_at TIMESTAMP_NTZ, "
                                   "request_date DATE, reason STRING",
+    # Which landed files each load of a table holds.
+    "loaded_files": "target STRING, load_id STRING, file_name STRING",
+    # What the last forecast run reported.
+    "forecast_metrics": "n_train BIGINT, n_test BIGINT, mae DOUBLE, rmse DOUBLE, r2 DOUBLE",
+    "forecast_importances": "feature STRING, importance DOUBLE, rank INT",
     "validation_log": "logged_at TIMESTAMP_NTZ, rules_failed INT, message STRING",
 }
 
@@ -69,6 +74,10 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
     return f"{root}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    return _fs_exists(spark, table_path(spark, root, name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` from ``root`` with its declared schema."""
     return spark.read.schema(schema_of(name)).parquet(table_path(spark, root, name))

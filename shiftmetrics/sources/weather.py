@@ -59,7 +59,7 @@ def weather_json_flatten(payloads: DataFrame) -> DataFrame:
 def weather_payload_rejects(payloads: DataFrame) -> DataFrame:
     """Responses that yield no daily figures, with the first reason that applies."""
     p = _parsed(payloads)
-    reason = (F.when(F.trim(F.col("body")) == "", F.lit(REJECT_REASONS[0]))
+    reason = (F.when(~F.col("body").rlike(r"\S"), F.lit(REJECT_REASONS[0]))
               .when(F.col("v").isNull(), F.lit(REJECT_REASONS[1]))
               .when(F.coalesce(F.try_variant_get("v", "$.error", "boolean"), F.lit(False)),
                     F.lit(REJECT_REASONS[2]))
