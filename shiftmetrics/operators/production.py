@@ -210,3 +210,13 @@ def approx_mine_tonnage_median(logs: DataFrame, accuracy: int = 10000) -> DataFr
     return (positive_logs(logs).groupBy("mine_id")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.percentile_approx("tons_extracted", 0.5, accuracy).alias("median_tons")))
+
+
+def mine_status_current(versions: DataFrame) -> DataFrame:
+    """Newest version of each mine, however late it arrived, with its status in one spelling."""
+    columns = ("mine_code", "mine_name", "location", "operational_status")
+    newest = versions.groupBy("mine_id").agg(F.max(F.struct("recorded_at", "version_id", *columns)).alias("v"))
+    status = F.btrim(F.col("v.operational_status"), F.lit(" \t\n\r\f\v"))
+    status = F.concat(F.upper(F.substring(status, 1, 1)), F.lower(F.substring(status, F.lit(2), F.length(status))))
+    return newest.select("mine_id", "v.mine_code", "v.mine_name", "v.location",
+                         F.when(status != "", status).alias("operational_status"), "v.recorded_at")

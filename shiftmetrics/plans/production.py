@@ -242,3 +242,17 @@ def scan_production_range(spark: SparkSession, data_dir: str, start: str = RANGE
 SCAN_PRODUCTION_RANGE_SQL = f"""
 SELECT * FROM production_logs WHERE date BETWEEN DATE '{RANGE_START}' AND DATE '{RANGE_END}'
 ORDER BY date, mine_id, shift"""
+
+
+def mine_status_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per mine with its newest state, so that reports join each mine once."""
+    return prod.mine_status_current(read(spark, data_dir, "mine_versions"))
+
+
+MINE_STATUS_CURRENT_SQL = r"""
+SELECT mine_id, mine_code, mine_name, location,
+       CASE WHEN status <> '' THEN upper(status[1]) || lower(status[2:]) END AS operational_status, recorded_at
+FROM (SELECT *, regexp_replace(operational_status, '^\s+|\s+$', '', 'g') AS status,
+             row_number() OVER (PARTITION BY mine_id ORDER BY recorded_at DESC NULLS LAST, version_id DESC) AS turn
+      FROM mine_versions) v
+WHERE turn = 1"""

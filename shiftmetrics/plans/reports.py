@@ -215,3 +215,20 @@ SCAN_METRICS_HISTORY_SQL = f"""
 SELECT {", ".join(KPI_BASE)} FROM daily_production_metrics
 WHERE date BETWEEN DATE '{AS_OF}' - INTERVAL {HISTORY_DAYS} DAY AND DATE '{AS_OF}'
 ORDER BY date"""
+
+
+def kpi_refresh_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed validations of KPI refreshes with the dates each refresh replaced.
+
+    An entry whose refresh lists no date keeps one row without a date.
+    """
+    entries = read(spark, data_dir, "kpi_validation_log").where(F.col("refresh_id").isNotNull())
+    dates = read(spark, data_dir, "kpi_refresh_dates").distinct()
+    return entries.join(dates, "refresh_id", "left").select("log_id", "refresh_id", "logged_at", "message", "date")
+
+
+KPI_REFRESH_AUDIT_TRAIL_SQL = """
+SELECT log_id, l.refresh_id, logged_at, message, date
+FROM kpi_validation_log l
+LEFT JOIN (SELECT DISTINCT refresh_id, date FROM kpi_refresh_dates) d ON l.refresh_id = d.refresh_id
+WHERE l.refresh_id IS NOT NULL"""

@@ -33,6 +33,10 @@ SCHEMAS: dict[str, str] = {
     "kpi_refresh_batch": "date DATE, total_production_daily DOUBLE, "
                          "average_quality_grade DOUBLE, equipment_utilization DOUBLE, "
                          "fuel_efficiency DOUBLE, rainfall_mm DOUBLE, weather_impact STRING",
+    "mine_versions": "version_id BIGINT, mine_id BIGINT, mine_code STRING, mine_name STRING, "
+                     "location STRING, operational_status STRING, recorded_at TIMESTAMP_NTZ",
+    "kpi_refresh_dates": "refresh_id BIGINT, date DATE",
+    "kpi_validation_log": "log_id BIGINT, refresh_id BIGINT, logged_at TIMESTAMP_NTZ, message STRING",
     # Quarantine and audit tables written by the jobs.
     "production_quarantine": "date DATE, mine_id BIGINT, shift STRING, tons_extracted DOUBLE, "
                              "quality_grade DOUBLE, reason STRING",

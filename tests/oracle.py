@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ("mines", "production_logs", "equipment_sensors", "weather_payloads",
-          "insert_dump_lines", "sensor_csv_lines", "daily_production_metrics")
+          "insert_dump_lines", "sensor_csv_lines", "daily_production_metrics",
+          "mine_versions", "kpi_refresh_dates", "kpi_validation_log")
 
 
 def data_dir(scale: str) -> str:
