@@ -3,7 +3,7 @@
 For each language a raw-content dictionary is cut from a bounded sample of
 labelled texts. A text is compressed piece by piece with each dictionary, and
 the language whose dictionary gives the fewest bytes wins: shared words and
-letter sequences become references instead of literals.
+letter sequences become references instead of literals. Case is ignored.
 """
 
 from __future__ import annotations
@@ -46,7 +46,7 @@ def language_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS,
     parts: dict[str, list[str]] = {lang: [] for lang in counts}
     for r in sample.orderBy("lang", "draw", "doc_id", "text").collect():
         parts[r["lang"]].append(r["text"])
-    return {lang: "\n".join(texts).encode()[:size] for lang, texts in sorted(parts.items()) if texts}
+    return {lang: "\n".join(texts).lower().encode()[:size] for lang, texts in sorted(parts.items()) if texts}
 
 
 def identified(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
@@ -71,7 +71,7 @@ def identified(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
         for texts in batches:
             sizes = np.zeros((len(texts), len(names)))
             for i, text in enumerate(texts):
-                data = text.encode()
+                data = text.lower().encode()
                 pieces = [data[k:k + PIECE_BYTES] for k in range(0, len(data), PIECE_BYTES)]
                 for j, coder in enumerate(coders):
                     sizes[i, j] = sum(len(coder.compress(p)) for p in pieces)
