@@ -22,7 +22,8 @@ SAMPLE_CHARS = 1_500
 DICTIONARY_BYTES = 96 << 10
 # Bytes compressed at a time: long texts would otherwise become their own dictionary.
 PIECE_BYTES = 2048
-LEVEL = 3
+# Lower levels miss the short matches that tell related languages apart.
+LEVEL = 6
 # Relative lead over the runner-up below which a prediction counts as uncertain.
 MIN_MARGIN = 0.02
 
