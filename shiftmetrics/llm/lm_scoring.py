@@ -6,15 +6,16 @@ followed that context, the model pays for an escape to the next shorter one,
 where bytes already ruled out are excluded, down to an even guess among bytes
 never seen. The code length of a text is the sum over its bytes.
 
-Counts come from all training documents and are summed by the cluster. Only the
-trie reaches the driver and the tasks, and its size is bounded: the rarest
-contexts are left out if there are more than fit.
+The trie grows with the corpus and no single process ever holds it. It is cut by
+the two bytes before the predicted one: all longer contexts that end in those two
+are in the same part, and the shorter contexts, of which there are at most 65,792,
+go to every part. Each part predicts the bytes that the documents ask for, and
+every block of documents is told only about its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -27,13 +28,15 @@ from shiftmetrics.llm import blocks as b
 from shiftmetrics.llm.staging import staged
 from shiftmetrics.llm.word_hashes import WordHasher, Words
 
-# Bytes of context, and context-and-byte entries kept at most (16 bytes each, twice in a task).
+# Bytes of context.
 ORDER = 5
-MAX_ENTRIES = 2_000_000
+# Orders below this one are few enough to be in every part of the trie.
+SHARED_ORDERS = 2
+# Runs of bytes that a part of the trie predicts on average.
+PART_RUNS = 500_000
+MIN_PARTS = 32
 # Stands before the first and after the last byte of a text; never part of a word.
 END = 10
-# Bytes looked up at a time.
-LOOKUP_BYTES = 1 << 20
 END_TOKEN = np.uint64(0xA0761D6478BD642F)
 _SPREAD = 0x9E3779B97F4A7C15
 _UNSPREAD = np.uint64(pow(_SPREAD, -1, 1 << 64))
@@ -62,46 +65,29 @@ def _find(keys: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, keys[at] == asked
 
 
+def trie_levels(grams: np.ndarray, counts: np.ndarray, order: int, shorter: tuple[Level, ...] = ()) -> tuple[Level, ...]:
+    """Levels up to ``order`` from runs of ``order`` context bytes and one more; ``shorter`` ones are known already."""
+    levels = list(shorter)
+    for k in range(len(levels), order + 1):
+        entries, n = b.counted(grams & np.uint64((1 << (8 * (k + 1))) - 1), counts)
+        contexts, kinds = np.unique(entries >> np.uint64(8), return_counts=True)
+        owner = np.searchsorted(contexts, entries >> np.uint64(8))
+        total = np.bincount(owner, weights=n, minlength=len(contexts))
+        less = np.zeros(len(contexts))
+        if k:
+            at, _ = _find(levels[-1].entries, entries & np.uint64((1 << (8 * k)) - 1))
+            less = np.bincount(owner, weights=levels[-1].counts[at], minlength=len(contexts)) if len(entries) else less
+        levels.append(Level(entries, n, contexts, total, kinds, less, kinds if k else kinds * 0))
+    return tuple(levels)
+
+
 class ByteTrie:
-    """A pretrained PPM model over runs of ``order`` context bytes and one more.
+    """A PPM model, or the part of one that holds all contexts with the same last bytes."""
 
-    Only the runs and their counts are kept and sent; each process that scores
-    builds the levels from them when it first needs them.
-    """
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int = ORDER, shorter: tuple[Level, ...] = ()):
+        self.order, self.levels = order, trie_levels(grams, counts, order, shorter)
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int = ORDER):
-        self.grams, self.counts, self.order = grams, counts, order
-
-    def __getstate__(self) -> dict:
-        return {"grams": self.grams, "counts": self.counts, "order": self.order}
-
-    @cached_property
-    def levels(self) -> list[Level]:
-        levels: list[Level] = []
-        for k in range(self.order + 1):
-            entries, n = b.counted(self.grams & np.uint64((1 << (8 * (k + 1))) - 1), self.counts)
-            contexts, kinds = np.unique(entries >> np.uint64(8), return_counts=True)
-            owner = np.searchsorted(contexts, entries >> np.uint64(8))
-            total = np.bincount(owner, weights=n, minlength=len(contexts))
-            less = np.zeros(len(contexts))
-            if k:
-                at, _ = _find(levels[-1].entries, entries & np.uint64((1 << (8 * k)) - 1))
-                less = np.bincount(owner, weights=levels[-1].counts[at], minlength=len(contexts))
-            levels.append(Level(entries, n, contexts, total, kinds, less, kinds if k else kinds * 0))
-        return levels
-
-    @cached_property
-    def slots(self) -> tuple[np.ndarray, np.ndarray, np.uint64]:
-        """Hash table of the runs seen in training with their log probabilities."""
-        top = self.levels[-1].entries
-        bits = max(10, (2 * len(top)).bit_length())
-        shift = np.uint64(64 - bits)
-        keys, values = np.full(1 << bits, np.uint64(2**64 - 1)), np.zeros(1 << bits, np.float32)
-        slot = (top * np.uint64(_SPREAD)) >> shift
-        keys[slot], values[slot] = top, self._escaping(top)
-        return keys, values, shift
-
-    def _escaping(self, grams: np.ndarray) -> np.ndarray:
+    def log10(self, grams: np.ndarray) -> np.ndarray:
         """Log probability of each last byte given the bytes before it, from the longest context down."""
         out = np.zeros(len(grams))
         left = np.arange(len(grams))
@@ -127,20 +113,6 @@ class ByteTrie:
         out[left] -= np.log10(max(1, unseen))
         return out
 
-    def log10(self, grams: np.ndarray) -> np.ndarray:
-        """Log probability of each last byte given the bytes before it.
-
-        Entries seen in training are looked up in a hash table of their results.
-        """
-        keys, values, shift = self.slots
-        if len(grams) > LOOKUP_BYTES:
-            return np.concatenate([self.log10(grams[i:i + LOOKUP_BYTES]) for i in range(0, len(grams), LOOKUP_BYTES)])
-        slot = (grams * np.uint64(_SPREAD)) >> shift
-        out, missed = values[slot].astype(np.float64), np.flatnonzero(keys[slot] != grams)
-        rare, place = np.unique(grams[missed], return_inverse=True)
-        out[missed] = self._escaping(rare)[place]
-        return out
-
 
 def text_grams(words: Words, order: int = ORDER) -> tuple[np.ndarray, np.ndarray]:
     """Every byte with the ``order`` bytes before it, and the number of bytes of each text.
@@ -178,29 +150,69 @@ def _trained(rows: pa.RecordBatch) -> np.ndarray:
     return rows.column("train").to_numpy(zero_copy_only=False)
 
 
-def train_trie(stored: DataFrame, order: int = ORDER, max_entries: int = MAX_ENTRIES) -> ByteTrie:
-    """Learn a trie from the training rows of text blocks (see ``write_blocks``)."""
-    hasher = WordHasher(lower=True)
+def _asked_runs(words: Words, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct runs of bytes as spread keys in order, where each byte's run is among them, and bytes per text."""
+    grams, sizes = text_grams(words, order)
+    codes, kinds = pd.factorize(grams)
+    keys = kinds * np.uint64(_SPREAD)
+    by_key = np.argsort(keys)
+    rank = np.empty_like(by_key)
+    rank[by_key] = np.arange(len(by_key))
+    return keys[by_key], rank[codes], sizes
 
-    def grams(row: dict) -> b.Keys:
-        rows = b.block_rows(row["rows"])
-        found, sizes = text_grams(hasher(rows.column("text")), order)
-        return b.counted(found[np.repeat(_trained(rows), sizes)] * np.uint64(_SPREAD))
 
+def predicted(asks: DataFrame, order: int, bits: int) -> DataFrame:
+    """Log probability of every run of bytes in ``asks`` (see ``blocks.asked``), whose counts are those in training.
+
+    Returns ``range, key, value``, one row per run.
+    """
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
         keys, totals, _ = b.range_totals(group)
         return pd.DataFrame({"gram": (keys * _UNSPREAD).view(np.int64), "n": totals.astype(np.int64)})
 
-    counts = staged(b.asked(stored, grams, b.MIN_RANGE_BITS).groupBy("range").applyInPandas(add_up, "gram bigint, n bigint"), "byte-contexts")
-    n = counts.count()
-    if n > max_entries:
-        least = counts.agg(F.percentile_approx("n", 1 - max_entries / n, 100_000)).first()[0]
-        counts = counts.where(F.col("n") > least)
-    found = counts.toArrow()
-    return ByteTrie(found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy(), order)
+    runs = staged(asks.groupBy("range").applyInPandas(add_up, "gram bigint, n bigint"), "byte-runs")
+    shared = min(SHARED_ORDERS, order)
+    # At most 256 bytes after each of 256.
+    short = runs.where("n > 0").groupBy(F.col("gram").bitwiseAND((1 << (8 * shared)) - 1).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    shorter = runs.sparkSession.sparkContext.broadcast(
+        trie_levels(short["gram"].to_numpy().view(np.uint64), short["n"].to_numpy(), shared - 1))
+
+    def predict(group: pd.DataFrame) -> pd.DataFrame:
+        grams, n = group["gram"].to_numpy().view(np.uint64), group["n"].to_numpy()
+        part = ByteTrie(grams[n > 0], n[n > 0], order, shorter.value)
+        keys = grams * np.uint64(_SPREAD)
+        return pd.DataFrame({"range": (keys >> np.uint64(64 - bits)).astype(np.int64), "key": keys.view(np.int64),
+                             "value": part.log10(grams).astype(np.float32)})
+
+    parts = max(MIN_PARTS, runs.count() // PART_RUNS)
+    last_bytes = F.shiftrightunsigned("gram", 8).bitwiseAND((1 << (8 * shared)) - 1)
+    return (runs.groupBy(F.pmod(F.hash(last_bytes), F.lit(parts)).alias("part"))
+            .applyInPandas(predict, "range bigint, key bigint, value float"))
+
+
+def byte_scores(stored: DataFrame, order: int, bits: int) -> DataFrame:
+    """Tell each text block (see ``blocks.write_blocks``) the log probabilities of its runs: ``block, range, answer``."""
+    hasher = WordHasher(lower=True)
+
+    def runs(row: dict) -> b.Keys:
+        rows = b.block_rows(row["rows"])
+        keys, place, sizes = _asked_runs(hasher(rows.column("text")), order)
+        used = np.repeat(_trained(rows), sizes)
+        return keys, np.bincount(place[used], minlength=len(keys))
+
+    def tell(asks: pd.DataFrame, values: pd.DataFrame) -> pd.DataFrame:
+        keys = values["key"].to_numpy().view(np.uint64)
+        by_key = np.argsort(keys)
+        keys, found = keys[by_key], values["value"].to_numpy()[by_key].view(np.uint32)
+        answers = [b.pack(found[np.searchsorted(keys, np.cumsum(b.unpack(k), dtype=np.uint64))]) for k in asks["keys"]]
+        return pd.DataFrame({"range": asks["range"], "block": asks["block"], "answer": answers})
+
+    asks = staged(b.asked(stored, runs, bits), "byte-asks")
+    return staged(asks.select("range", "block", "keys").groupBy("range").cogroup(predicted(asks, order, bits).groupBy("range"))
+                  .applyInPandas(tell, "range bigint, block bigint, answer binary"), "byte-answers")
 
 
-def scored(docs: DataFrame, train: Column, order: int = ORDER, max_entries: int = MAX_ENTRIES) -> DataFrame:
+def scored(docs: DataFrame, train: Column, order: int = ORDER) -> DataFrame:
     """Log10 probability of every text of ``docs(doc_id, text)``, learning from rows where ``train`` holds.
 
     Returns ``doc_id, n_tokens, n_known, train_tokens, base_score, score``. Tokens
@@ -212,7 +224,6 @@ def scored(docs: DataFrame, train: Column, order: int = ORDER, max_entries: int
     """
     stored = b.write_blocks(docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train")))
     hasher = WordHasher(lower=True)
-    trie = docs.sparkSession.sparkContext.broadcast(train_trie(stored, order, max_entries))
 
     def tokens(words: Words, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """Distinct tokens of a block, the end included, and their training counts."""
@@ -225,7 +236,8 @@ def scored(docs: DataFrame, train: Column, order: int = ORDER, max_entries: int
         return tokens(hasher(rows.column("text")), rows)
 
     n_bytes = stored.agg(F.sum("n_bytes")).first()[0] or 0
-    answers = b.answered(b.asked(stored, counts, b.range_bits(n_bytes // 20)), lambda totals: totals)
+    bits = b.range_bits(n_bytes // 20)
+    answers = b.answered(b.asked(stored, counts, bits), lambda totals: totals)
     known = answers.agg(F.sum("n_keys"), F.sum("n_total")).first()
     n_kinds, n_total = known[0] or 0, known[1] or 0
 
@@ -240,8 +252,9 @@ def scored(docs: DataFrame, train: Column, order: int = ORDER, max_entries: int
                 end = int(totals[np.searchsorted(distinct, END_TOKEN)])
                 n, owner = len(words.counts), words.owners()
                 base = np.bincount(owner, weights=np.log10(seen + 1.0), minlength=n) + np.log10(end + 1.0)
-                grams, sizes = text_grams(words, order)
-                model = np.add.reduceat(trie.value.log10(grams), np.cumsum(sizes) - sizes)
+                _, place, sizes = _asked_runs(words, order)
+                values = b.told(row["runs"]).astype(np.uint32).view(np.float32).astype(np.float64)
+                model = np.add.reduceat(values[place], np.cumsum(sizes) - sizes)
                 yield pa.RecordBatch.from_arrays([
                     rows.column("doc_id"), pa.array(words.counts + 1, pa.int64()),
                     pa.array(np.bincount(owner[seen > 0], minlength=n) + int(end > 0), pa.int64()),
@@ -250,5 +263,6 @@ def scored(docs: DataFrame, train: Column, order: int = ORDER, max_entries: int
                     names=["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return b.with_answers(stored, answers, "totals").select("rows", "totals").mapInArrow(
+    told = b.with_answers(b.with_answers(stored, answers, "totals"), byte_scores(stored, order, bits), "runs")
+    return told.select("rows", "totals", "runs").mapInArrow(
         score, f"doc_id {id_type}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
