@@ -28,7 +28,7 @@ from shiftmetrics.llm import blocks as b
 from shiftmetrics.llm.staging import staged
 from shiftmetrics.llm.word_hashes import WordHasher, Words
 
-# Bytes of context.
+# Bytes of context, 2 to 7.
 ORDER = 5
 # Orders below this one are few enough to be in every part of the trie.
 SHARED_ORDERS = 2
@@ -38,8 +38,7 @@ MIN_PARTS = 32
 # Stands before the first and after the last byte of a text; never part of a word.
 END = 10
 END_TOKEN = np.uint64(0xA0761D6478BD642F)
-_SPREAD = 0x9E3779B97F4A7C15
-_UNSPREAD = np.uint64(pow(_SPREAD, -1, 1 << 64))
+_SPREAD = 0x9E3779B1
 
 
 class Level(NamedTuple):
@@ -150,11 +149,30 @@ def _trained(rows: pa.RecordBatch) -> np.ndarray:
     return rows.column("train").to_numpy(zero_copy_only=False)
 
 
+def run_keys(grams: np.ndarray, order: int) -> np.ndarray:
+    """Runs as keys spread over the upper bits by all but their last two bytes.
+
+    Runs that share their first bytes stay neighbours, which keeps the steps
+    between a block's keys small.
+    """
+    width = 8 * (order - 1)
+    spread = (grams >> np.uint64(16)) * np.uint64(_SPREAD) & np.uint64((1 << width) - 1)
+    return (spread << np.uint64(16) | grams & np.uint64(0xFFFF)) << np.uint64(48 - width)
+
+
+def key_runs(keys: np.ndarray, order: int) -> np.ndarray:
+    """The runs behind ``run_keys``."""
+    width = 8 * (order - 1)
+    keys = keys >> np.uint64(48 - width)
+    first = (keys >> np.uint64(16)) * np.uint64(pow(_SPREAD, -1, 1 << 64)) & np.uint64((1 << width) - 1)
+    return first << np.uint64(16) | keys & np.uint64(0xFFFF)
+
+
 def _asked_runs(words: Words, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct runs of bytes as spread keys in order, where each byte's run is among them, and bytes per text."""
     grams, sizes = text_grams(words, order)
     codes, kinds = pd.factorize(grams)
-    keys = kinds * np.uint64(_SPREAD)
+    keys = run_keys(kinds, order)
     by_key = np.argsort(keys)
     rank = np.empty_like(by_key)
     rank[by_key] = np.arange(len(by_key))
@@ -168,24 +186,23 @@ def predicted(asks: DataFrame, order: int, bits: int) -> DataFrame:
     """
     def add_up(group: pd.DataFrame) -> pd.DataFrame:
         keys, totals, _ = b.range_totals(group)
-        return pd.DataFrame({"gram": (keys * _UNSPREAD).view(np.int64), "n": totals.astype(np.int64)})
+        return pd.DataFrame({"gram": key_runs(keys, order).view(np.int64), "n": totals.astype(np.int64)})
 
     runs = staged(asks.groupBy("range").applyInPandas(add_up, "gram bigint, n bigint"), "byte-runs")
-    shared = min(SHARED_ORDERS, order)
     # At most 256 bytes after each of 256.
-    short = runs.where("n > 0").groupBy(F.col("gram").bitwiseAND((1 << (8 * shared)) - 1).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    short = runs.where("n > 0").groupBy(F.col("gram").bitwiseAND((1 << (8 * SHARED_ORDERS)) - 1).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
     shorter = runs.sparkSession.sparkContext.broadcast(
-        trie_levels(short["gram"].to_numpy().view(np.uint64), short["n"].to_numpy(), shared - 1))
+        trie_levels(short["gram"].to_numpy().view(np.uint64), short["n"].to_numpy(), SHARED_ORDERS - 1))
 
     def predict(group: pd.DataFrame) -> pd.DataFrame:
         grams, n = group["gram"].to_numpy().view(np.uint64), group["n"].to_numpy()
         part = ByteTrie(grams[n > 0], n[n > 0], order, shorter.value)
-        keys = grams * np.uint64(_SPREAD)
+        keys = run_keys(grams, order)
         return pd.DataFrame({"range": (keys >> np.uint64(64 - bits)).astype(np.int64), "key": keys.view(np.int64),
                              "value": part.log10(grams).astype(np.float32)})
 
     parts = max(MIN_PARTS, runs.count() // PART_RUNS)
-    last_bytes = F.shiftrightunsigned("gram", 8).bitwiseAND((1 << (8 * shared)) - 1)
+    last_bytes = F.shiftrightunsigned("gram", 8).bitwiseAND((1 << (8 * SHARED_ORDERS)) - 1)
     return (runs.groupBy(F.pmod(F.hash(last_bytes), F.lit(parts)).alias("part"))
             .applyInPandas(predict, "range bigint, key bigint, value float"))
 
