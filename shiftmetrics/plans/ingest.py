@@ -15,17 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shiftmetrics.plans.common import read, store_for
+from shiftmetrics.session import new_run_dir
 from shiftmetrics.sinks.store import TableStore
 from shiftmetrics.sources import dump
-from shiftmetrics.sources.dump import parse_inserts
-from shiftmetrics.sources.sensor_csv import parse_sensor_csv, readings_for_table
+from shiftmetrics.sources.dump import split_inserts, typed_inserts
+from shiftmetrics.sources.sensor_csv import readings_for_table, split_records, typed_records
 from shiftmetrics.sources.tables import has_table
 
 
-def load_new_files(st: TableStore, lines: DataFrame, target: str, parse: Callable, quarantine: str,
+def load_new_files(st: TableStore, lines: DataFrame, target: str, typed: Callable, split: Callable, quarantine: str,
                    shaped: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Parse the files of ``lines`` that ``target`` does not hold yet, append and return their rows.
 
+    Text is parsed once, by ``typed``, and written; ``split`` reads good rows and rejects from that.
     The files are noted before the rows are written; a note counts only once its
     load is complete, so a stopped run is made up for by the next one.
     """
@@ -36,7 +38,12 @@ def load_new_files(st: TableStore, lines: DataFrame, target: str, parse: Callabl
         lines = lines.join(held, "file_name", "left_anti").select(*lines.columns)
     files = lines.select("file_name").distinct()
     found = files.agg(F.count("*"), F.sum(F.xxhash64("file_name").cast("decimal(38,0)"))).first()
-    rows, rejects = parse(lines)
+    parsed = typed(lines)
+    if found[0]:
+        path = new_run_dir(st.spark, f"parsed-{target}")
+        parsed.write.parquet(path)
+        parsed = st.spark.read.schema(parsed.schema).parquet(path)
+    rows, rejects = split(parsed)
     if found[0]:
         load_id = f"files-{found[0]}-{hashlib.md5(str(found[1]).encode()).hexdigest()[:12]}"
         st.append("loaded_files", files.select(F.lit(target).alias("target"), F.lit(load_id).alias("load_id"), "file_name"),
@@ -46,6 +53,15 @@ def load_new_files(st: TableStore, lines: DataFrame, target: str, parse: Callabl
     return rows
 
 
+def _load_dump(st: TableStore, lines: DataFrame, table: str) -> DataFrame:
+    return load_new_files(st, lines, table, lambda x: typed_inserts(x, table), lambda x: split_inserts(x, table),
+                          "dump_quarantine", _without_line)
+
+
+def _load_readings(st: TableStore, lines: DataFrame) -> DataFrame:
+    return load_new_files(st, lines, "equipment_sensors", typed_records, split_records, "sensor_csv_quarantine", _by_time)
+
+
 def _without_line(rows: DataFrame) -> DataFrame:
     return rows.drop("line_id")
 
@@ -67,8 +83,7 @@ def ingest_dump_production(spark: SparkSession, data_dir: str,
     inserts to ``dump_quarantine``.
     """
     st = store_for(spark, data_dir, "ingest_dump_production", store)
-    return load_new_files(st, _dump_lines(spark, data_dir), "production_logs", lambda x: parse_inserts(x, "production_logs"),
-                          "dump_quarantine", _without_line)
+    return _load_dump(st, _dump_lines(spark, data_dir), "production_logs")
 
 
 def _sql_text(pattern: str) -> str:
@@ -138,8 +153,7 @@ def ingest_dump_mines(spark: SparkSession, data_dir: str,
     ``dump_quarantine``.
     """
     st = store_for(spark, data_dir, "ingest_dump_mines", store)
-    return load_new_files(st, _dump_lines(spark, data_dir), "mines", lambda x: parse_inserts(x, "mines"),
-                          "dump_quarantine", _without_line)
+    return _load_dump(st, _dump_lines(spark, data_dir), "mines")
 
 
 INGEST_DUMP_MINES_SQL = _dump_sql("mines")
@@ -153,8 +167,7 @@ def ingest_sensor_csv(spark: SparkSession, data_dir: str,
     ``sensor_csv_quarantine``.
     """
     st = store_for(spark, data_dir, "ingest_sensor_csv", store)
-    return load_new_files(st, read(spark, data_dir, "sensor_csv_lines"), "equipment_sensors", parse_sensor_csv,
-                          "sensor_csv_quarantine", _by_time)
+    return _load_readings(st, read(spark, data_dir, "sensor_csv_lines"))
 
 
 def _csv_field(name: str) -> str:
@@ -208,11 +221,9 @@ def seed_if_empty(spark: SparkSession, data_dir: str,
         st.create_if_missing(name)
     def load(name: str) -> None:
         if name != "equipment_sensors":
-            load_new_files(st, _dump_lines(spark, data_dir), name, lambda x: parse_inserts(x, name),
-                           "dump_quarantine", _without_line)
+            _load_dump(st, _dump_lines(spark, data_dir), name)
         elif has_table(spark, data_dir, "sensor_csv_lines"):
-            load_new_files(st, read(spark, data_dir, "sensor_csv_lines"), name, parse_sensor_csv,
-                           "sensor_csv_quarantine", _by_time)
+            _load_readings(st, read(spark, data_dir, "sensor_csv_lines"))
         else:
             warnings.warn("no sensor_csv_lines landed; equipment_sensors stays empty", stacklevel=2)
 

@@ -55,12 +55,8 @@ def _typed(raw: Column, kind: str) -> Column:
     return raw
 
 
-def parse_inserts(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split dump lines into typed rows of ``table`` and rejected inserts into it.
-
-    Returns ``(rows, rejects)``: rows carry ``line_id`` and the table's
-    columns; rejects carry the line with its file name and number.
-    """
+def typed_inserts(lines: DataFrame, table: str) -> DataFrame:
+    """Every insert into ``table`` with its line, its typed values and whether it is ``ok``."""
     columns = TABLE_COLUMNS[table]
     line = _clean_line(F.col("line"))
     target = F.regexp_extract(line, _INSERT_PREFIX, 1)
@@ -88,9 +84,22 @@ def parse_inserts(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
         any_failure = any_failure | F.coalesce(f, F.lit(False))
     ok = (F.col("matched") & (F.size("names") == F.size("tokens"))
           & (F.size(F.array_distinct("names")) == F.size("names")) & ~any_failure)
-    typed = shaped.select("line_id", "file_name", "line_no", "line", ok.alias("ok"), *fields)
-    rows = typed.where("ok").select("line_id", *columns.keys())
+    return shaped.select("line_id", "file_name", "line_no", "line", ok.alias("ok"), *fields)
+
+
+def split_inserts(typed: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Good rows and rejects of ``typed_inserts``."""
+    rows = typed.where("ok").select("line_id", *TABLE_COLUMNS[table])
     rejects = (typed.where(~F.col("ok"))
                .select("line_id", "file_name", "line_no", "line",
                        F.lit(table).alias("target_table")))
     return rows, rejects
+
+
+def parse_inserts(lines: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
+    """Split dump lines into typed rows of ``table`` and rejected inserts into it.
+
+    Returns ``(rows, rejects)``: rows carry ``line_id`` and the table's
+    columns; rejects carry the line with its file name and number.
+    """
+    return split_inserts(typed_inserts(lines, table), table)

@@ -29,12 +29,8 @@ def _line_text(c: str = "line") -> Column:
     return F.regexp_replace(F.col(c), r"\r+$", "")
 
 
-def parse_sensor_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split landed CSV lines into typed readings and malformed records.
-
-    Returns ``(readings, rejects)``. Readings carry ``line_id``; rejects keep
-    the raw line with file name, line number and a reason.
-    """
+def typed_records(lines: DataFrame) -> DataFrame:
+    """Every record with its line, its typed fields and the ``reason`` to reject it, if any."""
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_name",
                        F.transform(F.split(_line_text(), ","),
@@ -61,17 +57,30 @@ def parse_sensor_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
               .when(F.size("fields") != len(SENSOR_FIELDS), F.lit("field_count"))
               .when(ts.isNull(), F.lit("bad_timestamp"))
               .when(fuel_text.isNotNull() & ~fuel_is_nan & fuel.isNull(), F.lit("bad_number")))
-    typed = joined.select(
+    return joined.select(
         "line_id", "file_name", "line_no", "line", reason.alias("reason"),
         ts.alias("timestamp"), raw["equipment_id"].alias("equipment_id"),
         raw["status"].alias("status"), fuel.alias("fuel_consumption"),
         strict_bool(raw["maintenance_alert"]).alias("maintenance_alert"))
+
+
+def split_records(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Good readings and rejects of ``typed_records``."""
     readings = typed.where(F.col("reason").isNull()).select("line_id", *SENSOR_FIELDS)
     rejects = typed.where(F.col("reason").isNotNull()).select(
         "line_id", "file_name", "line_no", "line", "reason")
     return readings, rejects
 
 
+def parse_sensor_csv(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split landed CSV lines into typed readings and malformed records.
+
+    Returns ``(readings, rejects)``. Readings carry ``line_id``; rejects keep
+    the raw line with file name, line number and a reason.
+    """
+    return split_records(typed_records(lines))
+
+
 def readings_for_table(readings: DataFrame) -> DataFrame:
     """Parsed readings in the stored table's shape (alert written back as text)."""
     alert = F.col("maintenance_alert")
