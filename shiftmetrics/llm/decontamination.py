@@ -27,14 +27,15 @@ def item_words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), BREAKS), "")
 
 
-def _windows(hashes: Column, lengths: list[int], bits: Column) -> Column:
-    """Position, length and hash of the windows whose bit is set."""
+def _windows(words: Column, hashes: Column, lengths: list[int], bits: Column) -> Column:
+    """Position, length, hash and words of the windows whose bit is set."""
     def of(size: int) -> Column:
         codes = F.transform(indices(F.size(hashes) - (size - 1)),
                             lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(size)]))
         each = F.transform(codes, lambda h, i: F.when(
             F.call_function("shiftrightunsigned", F.get(bits, _cell(h, F.size(bits))), h.bitwiseAND(F.lit(63)).cast("int"))
-            .bitwiseAND(F.lit(1)) == 1, F.struct(i.alias("at"), F.lit(size).alias("size"), h.alias("hash"))))
+            .bitwiseAND(F.lit(1)) == 1, F.struct(i.alias("at"), F.lit(size).alias("size"), h.alias("hash"),
+                                                                  F.slice(words, i + 1, size).alias("found"))))
         return F.array_compact(each)
 
     return F.concat(*[of(n) for n in lengths])
@@ -86,15 +87,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
     if sum(sizes.values()) <= max_broadcast_windows:
         grams = F.broadcast(grams)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id",
-                       item_words(F.col("text")).alias("words"))
+                       item_words(F.col("text")).alias("words")).withColumn("n_words", F.size("words"))
     # One row of size 0 stands for the document itself, so that none gets lost in the join.
-    self_row = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("hash")))
+    self_row = F.array(F.struct(F.lit(-1).alias("at"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("hash"),
+                                F.array().cast("array<string>").alias("found")))
     windows = let(F.transform("words", lambda w: F.xxhash64(w)),
-                  lambda h: F.concat(self_row, _windows(h, sorted(sizes), bits))) if sizes else self_row
-    each = rows.select("row", "doc_id", "words", F.explode(windows).alias("x")).select("row", "doc_id", "words", "x.*")
+                  lambda h: F.concat(self_row, _windows(F.col("words"), h, sorted(sizes), bits))) if sizes else self_row
+    each = rows.select("row", "doc_id", "n_words", F.explode(windows).alias("x")).select("row", "doc_id", "n_words", "x.*")
     hits = (each.join(grams, ["size", "hash"], "left")
-            .where((F.col("size") == 0) | (F.slice("words", F.col("at") + 1, F.greatest("size", F.lit(1))) == F.col("gram")))
-            .select("row", "doc_id", F.when(F.col("size") == 0, F.size("words")).alias("n_words"),
+            .where((F.col("size") == 0) | (F.col("found") == F.col("gram")))
+            .select("row", "doc_id", "n_words",
                     F.when(F.col("size") > 0, F.struct("at", (F.col("at") + F.col("size")).alias("to"))).alias("span"),
                     "items"))
     start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(0).alias("to"))
@@ -112,7 +114,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without those that hold a benchmark passage, columns unchanged.
 
-    Rows that share an id are judged together. Rows without an id stay.
+    Rows that share an id, or have none, are judged each by its own text.
     """
-    bad = contamination(docs, benchmark).where("contaminated").select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct("doc_id", F.xxhash64("text").alias("text"))
+    bad = (contamination(docs.select(key.alias("doc_id"), "text"), benchmark).where("contaminated")
+           .select(F.col("doc_id").alias("_contaminated")).distinct())
+    return docs.join(bad, key.eqNullSafe(F.col("_contaminated")), "left_anti").select(*docs.columns)
