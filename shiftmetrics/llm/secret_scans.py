@@ -176,7 +176,7 @@ def _with_spans(docs: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
     if asked:
         picked = candidates(trigram_postings(docs, wanted), asked).select(
             F.col("doc_id").alias("_candidate"), F.col("kinds").alias("_kinds"))
-        docs = docs.join(picked, docs["doc_id"] == F.col("_candidate"), "left").drop("_candidate")
+        docs = docs.join(picked, docs["doc_id"].eqNullSafe(F.col("_candidate")), "left").drop("_candidate")
     else:
         docs = docs.withColumn("_kinds", F.array().cast("array<string>"))
     spans = [_found(text, r, i) if r.kind not in asked else
@@ -200,7 +200,8 @@ def secret_spans(docs: DataFrame, rules: tuple[SecretRule, ...] = RULES, n_base:
 
     ``spans`` lists ``kind:start:end`` in characters, end exclusive, by start and
     then rule order; ``base_sha256`` digests the part found by the first
-    ``n_base`` rules. Null and empty texts hold none. Each input row gives one row.
+    ``n_base`` rules. Null and empty texts hold none. Each input row gives one row,
+    also when ids repeat or are null.
     """
     rows = _with_spans(docs.select("doc_id", "text"), rules)
     base = F.filter("_spans", lambda s: s["order"] < n_base)
