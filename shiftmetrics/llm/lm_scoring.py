@@ -3,8 +3,9 @@
 The model is a trie of byte contexts with the counts of the bytes that followed
 them. A byte is predicted from the longest context seen in training. If it never
 followed that context, the model pays for an escape to the next shorter one,
-where bytes already ruled out are excluded, down to an even guess among bytes
-never seen. The code length of a text is the sum over its bytes.
+for which every kind of byte seen gives up half a count. There, bytes already
+ruled out are excluded, down to an even guess among bytes never seen. The code
+length of a text is the sum over its bytes.
 
 The trie grows with the corpus and no single process ever holds it. It is cut by
 the two bytes before the predicted one: all longer contexts that end in those two
@@ -98,12 +99,11 @@ class ByteTrie:
             entry, seen = _find(level.entries, asked)
             total = np.where(known, level.total[context] if len(level.contexts) else 0, 0) - less_total[left]
             kinds = np.where(known, level.kinds[context] if len(level.contexts) else 0, 0) - less_kinds[left]
-            mass = total + kinds
             if seen.any():
-                out[left[seen]] += np.log10(level.counts[entry[seen]] / mass[seen])
+                out[left[seen]] += np.log10((level.counts[entry[seen]] - 0.5) / total[seen])
             # Where every byte of a context is excluded, the escape is certain.
             paid = ~seen & known & (kinds > 0)
-            out[left[paid]] += np.log10(kinds[paid] / mass[paid])
+            out[left[paid]] += np.log10(0.5 * kinds[paid] / total[paid])
             go = ~seen & known
             less_total[left[go]] = level.less_total[context[go]]
             less_kinds[left[go]] = level.less_kinds[context[go]]
