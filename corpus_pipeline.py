@@ -24,8 +24,8 @@ def quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return jaccard_join.one_of_each(docs)
+    """Keep one document of each group that shares 80 percent of its word 5-grams."""
+    return jaccard_join.one_of_each(docs, ngram=5, min_percent=80)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

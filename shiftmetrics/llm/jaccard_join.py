@@ -262,10 +262,10 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, min_percent: int = MIN_
     return own.join(lowest, "root", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
-def one_of_each(docs: DataFrame) -> DataFrame:
+def one_of_each(docs: DataFrame, ngram: int = NGRAM, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, columns unchanged.
 
     Of rows that share that id, all stay.
     """
-    extra = near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    extra = near_duplicates(docs, ngram, min_percent).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
