@@ -1,17 +1,21 @@
 """Recognise licence notices by word-pair overlap with known templates.
 
-Each line, paragraph and whole text of a document is a unit. A unit matches a
-template when the Dice coefficient of their sets of adjacent word pairs reaches
-the threshold. The coefficient bounds the size of a matching set, so a template
-is compared only with units of a fitting size.
+Every run of words in a text is compared with every template by the Dice
+coefficient of their sets of adjacent word pairs, wherever the run stands in its
+line. A run shorter than the template also counts the words around it, up to the
+ends of its sentence or line or the template's length: a notice that goes on
+differently is another notice. Only runs between pairs of the template can be the
+best ones, and the coefficient bounds their size.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import re
+from collections.abc import Iterator
 
-from shiftmetrics.llm.text import indices, let
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MIN_DICE = 0.8
 
@@ -40,10 +44,78 @@ TEMPLATES = (
 )
 
 
-def word_pairs(text: Column) -> Column:
-    """Distinct hashes of adjacent words, ignoring case and punctuation."""
-    return let(F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), ""), lambda w: F.array_distinct(
-        F.transform(indices(F.size(w) - 1), lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1)))))
+WORD = re.compile(r"[^\W_]+")
+# Between two words: the end of a line or sentence.
+BREAK = re.compile(r"[\r\n]|[.!?][^\w\s]*\s")
+
+Pair = tuple[str, str]
+
+
+def word_pairs(text: str) -> list[Pair]:
+    """Adjacent words of a lower-cased text, whatever stands between them."""
+    words = WORD.findall(text)
+    return list(zip(words, words[1:]))
+
+
+class Notices:
+    """Finds the templates that a text holds."""
+
+    def __init__(self, templates: tuple[tuple[str, str], ...], min_dice: float):
+        self.min_dice = min_dice
+        self.templates = [(name, pairs) for name, text in templates if (pairs := frozenset(word_pairs(text.lower())))]
+        self.known = frozenset().union(*[pairs for _, pairs in self.templates])
+
+    def __call__(self, text: str) -> dict[str, float]:
+        """Matched licences with the coefficient of their closest run."""
+        text = text.lower()
+        pairs = word_pairs(text)
+        hits = [k for k, pair in enumerate(pairs) if pair in self.known]
+        present = {pairs[k] for k in hits}
+        found: dict[str, float] = {}
+        gaps = None
+        for name, template in self.templates:
+            shared = len(present & template)
+            if 2 * shared < self.min_dice * (shared + len(template)):
+                continue
+            if gaps is None:
+                words = list(WORD.finditer(text))
+                gaps = [(a.end(), b.start()) for a, b in zip(words, words[1:])]
+            dice = self._closest(text, pairs, gaps, [k for k in hits if pairs[k] in template], template)
+            if dice >= self.min_dice:
+                found[name] = max(dice, found.get(name, 0.0))
+        return found
+
+    def _closest(self, text: str, pairs: list[Pair], gaps: list[tuple[int, int]], hits: list[int],
+                 template: frozenset[Pair]) -> float:
+        n, best = len(template), 0.0
+        most = n * (2 - self.min_dice) / self.min_dice
+        for a, first in enumerate(hits):
+            run, shared, at = set(), 0, first
+            for last in hits[a:]:
+                # From the next copy of its first pair on, a run does as well without that pair.
+                if last > first and pairs[last] == pairs[first]:
+                    break
+                shared += pairs[last] not in run
+                run.update(pairs[at:last + 1])
+                at = last + 1
+                if len(run) > most:
+                    break
+                if 2 * shared / (len(run) + n) >= max(self.min_dice, best):
+                    size = len(run) if len(run) >= n else self._size_around(text, pairs, gaps, first, last, n)
+                    best = max(best, 2 * shared / (size + n))
+            if best == 1:
+                break
+        return best
+
+    @staticmethod
+    def _size_around(text: str, pairs: list[Pair], gaps: list[tuple[int, int]], first: int, last: int, n: int) -> int:
+        """Distinct pairs of a run with the rest of its sentence or line, at most ``n``."""
+        low, high = first, last
+        while low > max(0, first - n) and not BREAK.search(text, *gaps[low - 1]):
+            low -= 1
+        while high < min(len(pairs) - 1, last + n) and not BREAK.search(text, *gaps[high + 1]):
+            high += 1
+        return min(n, len(set(pairs[low:high + 1])))
 
 
 def license_matches(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES,
@@ -56,25 +128,13 @@ def license_matches(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TE
     coefficient of 0 and an empty list. Each input row gives one row. Templates
     of a single word have no pairs and never match.
     """
-    spark = docs.sparkSession
-    known = [(r["license"], r["pairs"]) for r in spark.createDataFrame(list(templates), "license string, text string")
-             .select("license", word_pairs(F.col("text")).alias("pairs")).collect() if r["pairs"]]
-
-    def compared(pairs: Column) -> Column:
-        found = []
-        for name, grams in known:
-            n = len(grams)
-            fits = F.size(pairs).between(n * min_dice / (2 - min_dice), n * (2 - min_dice) / min_dice)
-            shared = F.size(F.array_intersect(pairs, F.lit(grams)))
-            found.append(F.when(fits, F.struct((2 * shared / (F.size(pairs) + n)).alias("dice"), F.lit(name).alias("license"))))
-        return F.filter(F.array_compact(F.array(*found)), lambda m: m["dice"] >= min_dice)
-
-    text = F.coalesce("text", F.lit(""))
-    units = F.array_distinct(F.concat(F.split(text, r"\r?\n"), F.split(text, r"\n\s*\n"), F.array(text)))
-    rows = docs.select("doc_id", F.flatten(F.transform(units, lambda u: let(word_pairs(u), compared))).alias("found"))
-    best = F.reduce("found", F.struct(F.lit(0.0).alias("dice"), F.lit(None).cast("string").alias("license")),
-                    lambda a, m: F.when((m["dice"] > a["dice"]) | ((m["dice"] == a["dice"]) & (m["license"] < a["license"])), m)
-                    .otherwise(a))
-    return (rows.select("doc_id", best.alias("best"), F.array_sort(F.array_distinct(F.transform(
-                "found", lambda m: m["license"]))).alias("licenses"))
-            .select("doc_id", "best.license", "best.dice", "licenses"))
+    @F.pandas_udf("license string, dice double, licenses array<string>")
+    def matched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        notices = Notices(templates, min_dice)
+        for texts in batches:
+            found = [notices(text) for text in texts]
+            best = [min(f, key=lambda name: (-f[name], name), default=None) for f in found]
+            yield pd.DataFrame({"license": pd.Series(best, dtype=object), "dice": [f.get(b, 0.0) for f, b in zip(found, best)],
+                                "licenses": [sorted(f) for f in found]})
+
+    return docs.select("doc_id", matched(F.coalesce("text", F.lit(""))).alias("x")).select("doc_id", "x.*")
