@@ -265,7 +265,20 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, min_percent: int = MIN_
 def one_of_each(docs: DataFrame, ngram: int = NGRAM, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, columns unchanged.
 
-    Of rows that share that id, all stay.
+    Rows that share an id, or have none, are judged each by its own text. A document
+    with an id stays rather than one without. Of rows with the same id and text, the
+    smallest by its columns stays. Null and empty texts all stay.
     """
-    extra = near_duplicates(docs, ngram, min_percent).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    key = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.xxhash64("text").alias("text"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"), ngram, min_percent)
+    marked = (groups.where("n_shingles > 0").groupBy(F.col("doc_id").alias("_key"))
+              .agg((F.min("component_id") != F.col("_key")).alias("_extra"), F.count("*").alias("_rows"))
+              .where("_extra or _rows > 1"))
+    marked = staged(marked, "extra-documents")
+    kept = docs.join(marked, key.eqNullSafe(F.col("_key")), "left_anti").select(*docs.columns)
+    repeated = marked.where("not _extra")
+    if repeated.isEmpty():
+        return kept
+    one = (docs.join(repeated, key.eqNullSafe(F.col("_key"))).groupBy("_key")
+           .agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*"))
+    return kept.unionByName(one)
