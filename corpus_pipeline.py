@@ -29,8 +29,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    return decontamination.decontaminated(docs, table(spark, data_dir, "benchmark"))
+    """Drop documents that hold a passage of a benchmark item, or a whole short one that is no common phrase."""
+    return decontamination.decontaminated(docs, table(spark, data_dir, "benchmark"), decontamination.MIN_EVIDENCE)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

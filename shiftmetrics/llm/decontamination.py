@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from shiftmetrics.llm.text import indices, let, lower_ascii
 
 WINDOW = 10
+# Words from which a whole short item found in a document is evidence and no common phrase.
+MIN_EVIDENCE = 8
 # Benchmark windows broadcast at most (about 200 bytes each); beyond, the join shuffles.
 MAX_BROADCAST_WINDOWS = 1_000_000
 # 64-bit words of the bit set that sifts document windows before the join, at most (512 KB).
@@ -111,11 +113,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                     (F.size("spans") > 0).alias("contaminated"), "spans"))
 
 
-def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def decontaminated(docs: DataFrame, benchmark: DataFrame, min_words: int = 1) -> DataFrame:
     """The documents without those that hold a benchmark passage, columns unchanged.
 
-    Rows that share an id, or have none, are judged each by its own text.
+    Rows that share an id, or have none, are judged each by its own text. Items of
+    fewer than ``min_words`` words remove nothing: an answer such as "Yes." stands
+    in many clean documents.
     """
+    benchmark = benchmark.where(F.size(item_words(F.col("text"))) >= min_words)
     key = F.struct("doc_id", F.xxhash64("text").alias("text"))
     bad = (contamination(docs.select(key.alias("doc_id"), "text"), benchmark).where("contaminated")
            .select(F.col("doc_id").alias("_contaminated")).distinct())
