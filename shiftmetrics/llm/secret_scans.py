@@ -43,7 +43,8 @@ BASE_RULES = (
 )
 # Public formats of keys and tokens that the general kinds miss.
 FORMAT_RULES = (
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----[^-]*-----END [A-Z ]*PRIVATE KEY-----"),
+    # Headers of encrypted keys hold hyphens; only the next line of five ends a key.
+    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"),
     SecretRule("repo_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("cloud_key", r"AIza[A-Za-z0-9_-]{35}"),
