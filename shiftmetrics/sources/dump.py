@@ -75,7 +75,7 @@ def typed_inserts(lines: DataFrame, table: str) -> DataFrame:
     failures = []
     for name, kind in columns.items():
         pos = F.array_position(F.col("names"), name)
-        raw = F.when(pos > 0, _raw_value(F.element_at(F.col("tokens"), pos.cast("int"))))
+        raw = F.when(pos > 0, _raw_value(F.get(F.col("tokens"), (pos - 1).cast("int"))))
         value = _typed(raw, kind)
         fields.append(value.alias(name))
         failures.append(raw.isNotNull() & value.isNull())

@@ -44,7 +44,7 @@ def typed_records(lines: DataFrame) -> DataFrame:
     raw = {}
     for name in SENSOR_FIELDS:
         pos = F.array_position(F.col("header"), name)
-        raw[name] = F.when(pos > 0, _strip_field(F.element_at(F.col("fields"), pos.cast("int"))))
+        raw[name] = F.when(pos > 0, _strip_field(F.get(F.col("fields"), (pos - 1).cast("int"))))
     ts_text = raw["timestamp"]
     ts = F.when(ts_text.rlike(_TIMESTAMP),
                 F.regexp_replace(ts_text, "T", " ").try_cast("timestamp_ntz"))

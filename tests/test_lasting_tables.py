@@ -49,6 +49,27 @@ def test_ingest_adds_new_files_only(spark):
     assert sorted(r.tons_extracted for r in store.read("production_logs").collect()) == [10.0, 20.0, 30.0]
 
 
+def test_ingests_quarantine_short_and_long_lines(spark):
+    """Lines with too few or too many values stop no load; the good rows arrive."""
+    landing = tempfile.mkdtemp(prefix="landing-")
+    short = "INSERT INTO minedb.{} ({}) VALUES ({});"
+    land(spark, landing, "insert_dump_lines", [
+        insert(1, 10), (2, "a.sql", 2, short.format("production_logs", "date, mine_id, shift, tons_extracted, quality_grade", "'2025-01-01', 1, 'Day'")),
+        (3, "a.sql", 3, short.format("mines", "mine_id, mine_code, mine_name, location, operational_status", "7, 'MINE007'")),
+        (4, "a.sql", 4, short.format("mines", "mine_id, mine_name", "8, 'Pit'"))])
+    land(spark, landing, "sensor_csv_lines", [(i, "a.csv", i, text) for i, text in enumerate([
+        "timestamp,equipment_id,status,fuel_consumption,maintenance_alert", "2025-01-01 05:00:00,HT-1,active,2.5,True",
+        "2025-01-01 05:00:00,HT-1,active", "2025-01-01 05:00:00,HT-1,active,2.5,True,more"], start=1)])
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
+    assert [r.line_id for r in ingest.ingest_dump_production(spark, landing, store=store).collect()] == [1]
+    assert [r.line_id for r in ingest.ingest_dump_mines(spark, landing, store=store).collect()] == [4]
+    assert [r.line_id for r in ingest.ingest_sensor_csv(spark, landing, store=store).collect()] == [2]
+    assert sorted(r.line_no for r in store.read("dump_quarantine").collect()) == [2, 3]
+    assert sorted((r.line_no, r.reason) for r in store.read("sensor_csv_quarantine").collect()) == [(3, "field_count"), (4, "field_count")]
+    seeded = ingest.seed_if_empty(spark, landing, store=TableStore(spark, tempfile.mkdtemp(prefix="store-")))
+    assert {r.table_name: r.rows_after for r in seeded.collect()} == {"mines": 1, "production_logs": 1, "equipment_sensors": 1}
+
+
 def test_quarantine_keeps_findings_of_each_source(spark):
     store = TableStore(spark, tempfile.mkdtemp(prefix="store-"))
     for tons in (-1.0, -2.0):
