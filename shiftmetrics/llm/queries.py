@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.llm import (decontamination, jaccard_join, language_id, license_scans, lm_scoring, quality_rules,
-                              secret_scans, source_mixing, substring_dedup, url_filters)
+from shiftmetrics.llm import (decontamination, exact_dedup, jaccard_join, language_id, license_scans, lm_scoring,
+                              quality_rules, secret_scans, source_mixing, substring_dedup, url_filters)
 
 # Rules as host/path with what they do to a page.
 URL_RULES = (
@@ -85,3 +85,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices found in every document."""
     return license_scans.license_matches(table(spark, data_dir, "documents"))
+
+
+def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document whose text equals another's but for white space, and which one stays."""
+    return exact_dedup.exact_duplicates(spark, f"{data_dir.rstrip('/')}/documents.parquet")
