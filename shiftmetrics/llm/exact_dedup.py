@@ -16,12 +16,17 @@ from shiftmetrics.llm.staging import staged
 from shiftmetrics.llm.text import SPACES
 from shiftmetrics.session import new_run_dir
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Many small stores would each reserve megabytes of disk ahead.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 # Files that one batch of the stream takes at most.
 BATCH_FILES = 10_000
 # Hex digits of the digest that texts are remembered by.
 DIGITS = 64
+# Digests hit again that are sent to every task at most (about 50 bytes each); beyond, texts are shuffled to them.
+MAX_BROADCAST_HITS = 1_000_000
 
 
 def normalised(text: Column) -> Column:
@@ -44,8 +49,9 @@ def remember(spark: SparkSession, path: str, state_dir: str, digits: int = DIGIT
     Returns the state: ``digest``, the number of rows as ``copies``, and the ``rank`` of the row to keep.
     A stopped run is resumed by the next one, which counts no file twice.
     """
-    before = spark.conf.get(STATE_STORE, None)
-    spark.conf.set(STATE_STORE, ON_DISK)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         # Braces make a pattern of the path; a stream reads folders and patterns, but no plain file.
         folder, name = path.rstrip("/").rsplit("/", 1)
@@ -57,10 +63,11 @@ def remember(spark: SparkSession, path: str, state_dir: str, digits: int = DIGIT
         state = spark.read.format("statestore").load(state_dir)
         return staged(state.select("key.digest", F.col("value.count").alias("copies"), F.col("value.min").alias("keep")), "known-texts")
     finally:
-        if before is None:
-            spark.conf.unset(STATE_STORE)
-        else:
-            spark.conf.set(STATE_STORE, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _judged(rows: DataFrame) -> DataFrame:
@@ -69,7 +76,7 @@ def _judged(rows: DataFrame) -> DataFrame:
 
 
 def exact_duplicates(spark: SparkSession, path: str, state_dir: str | None = None, digits: int = DIGITS,
-                     batch_files: int = BATCH_FILES) -> DataFrame:
+                     batch_files: int = BATCH_FILES, max_broadcast: int = MAX_BROADCAST_HITS) -> DataFrame:
     """Group the documents of the Parquet files under ``path`` whose texts differ in white space only.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256`` for every row. The row with
@@ -82,10 +89,14 @@ def exact_duplicates(spark: SparkSession, path: str, state_dir: str | None = Non
     """
     state = remember(spark, path, state_dir or new_run_dir(spark, "known-texts"), digits, batch_files)
     rows = _located(spark.read.parquet(path), digits)
-    # Compare the texts behind every digest that was hit again with the one that stays. Only
-    # distinct texts leave a task, so a text with very many copies travels once per task.
-    hits = state.where("copies > 1").select("digest", "keep")
-    texts = rows.join(hits, "digest").groupBy("digest", "body").agg(F.max(F.col("rank") == F.col("keep")).alias("same"))
+    # Compare the texts behind every digest that was hit again with the one that stays, found by its place.
+    # Only distinct texts leave a task, so a text with very many copies travels once per task.
+    place = lambda row: F.xxhash64(row["file"], row["row"])
+    hits = staged(state.where("copies > 1").select(F.xxhash64("digest").alias("hit"), place(F.col("keep")).alias("place")), "digest-hits")
+    if hits.count() <= max_broadcast:
+        hits = F.broadcast(hits)
+    texts = (rows.join(hits, F.xxhash64("digest") == F.col("hit")).groupBy("digest", "body")
+             .agg(F.max(place(F.col("rank")) == F.col("place")).alias("same")))
     clashes = staged(texts.where("not same").select("digest").distinct(), "digest-clashes")
     if clashes.isEmpty():
         return _judged(rows.join(state, "digest"))

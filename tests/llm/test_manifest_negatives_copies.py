@@ -90,13 +90,14 @@ def plain_groups(rows):
     return out
 
 
-@pytest.mark.parametrize("digits", [64, 1])
-def test_exact_copies_are_found_across_loads(spark, rows, digits):
+@pytest.mark.parametrize("digits,broadcast", [(64, 0), (1, 1000)])
+def test_exact_copies_are_found_across_loads(spark, rows, digits, broadcast):
     """With one digit of the digest, many different texts meet and only their full comparison tells them apart."""
     path, state = tempfile.mkdtemp(prefix="landing-") + "/docs", tempfile.mkdtemp(prefix="state-")
     for last in (400, len(rows)):
         spark.createDataFrame(rows[0 if last == 400 else 400:last], DOCS).repartition(3).write.mode("append").parquet(path)
-        got = {r.doc_id: tuple(r)[1:] for r in exact_dedup.exact_duplicates(spark, path, state, digits, batch_files=2).collect()}
+        got = {r.doc_id: tuple(r)[1:] for r in exact_dedup.exact_duplicates(
+            spark, path, state, digits, batch_files=2, max_broadcast=broadcast).collect()}
         assert got == plain_groups(rows[:last])
 
 
