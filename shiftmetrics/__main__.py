@@ -16,7 +16,7 @@ import argparse
 import importlib
 import inspect
 
-PLAN_MODULES = ("production", "equipment", "weather", "kpi", "reports", "forecast", "ingest")
+PLAN_MODULES = ("production", "equipment", "weather", "kpi", "reports", "forecast", "ingest", "mines", "runs")
 
 
 def jobs() -> dict:

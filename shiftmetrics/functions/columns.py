@@ -46,6 +46,21 @@ def is_active(status: str | Column) -> Column:
     return F.when(col_(status) == ACTIVE_STATUS, 1).otherwise(0)
 
 
+# White space around texts that people and machines typed.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
+def machine_id(text: str | Column) -> Column:
+    """A machine id in one spelling: upper case, no white space around it."""
+    return F.upper(F.btrim(col_(text), F.lit(WHITE_SPACE)))
+
+
+def one_spelling(text: str | Column) -> Column:
+    """A status as ``Active``, whatever its case and the white space around it; blank is NULL."""
+    t = F.btrim(col_(text), F.lit(WHITE_SPACE))
+    return F.when(t != "", F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, F.lit(2), F.length(t)))))
+
+
 def share_pct(flag: Column) -> Column:
     """Percentage of rows where the 0/1 ``flag`` is 1."""
     return F.avg(flag) * F.lit(100.0)

@@ -17,6 +17,7 @@ from shiftmetrics.functions.columns import (
     ACTIVE_STATUS,
     calendar_day,
     is_active,
+    machine_id,
     month_start,
     nan_to_null,
     share_pct,
@@ -51,6 +52,20 @@ def fleet_daily_pooled(readings: DataFrame) -> DataFrame:
             .agg(*_reading_aggs()))
 
 
+def reading_sums() -> list:
+    """Sums that utilization and mean fuel follow from; those of several sets of readings add up."""
+    fuel = nan_to_null("fuel_consumption")
+    return [F.count(F.lit(1)).alias("readings"), F.sum(is_active("status")).alias("active_readings"),
+            F.sum(fuel).alias("fuel_sum"), F.count(fuel).alias("fuel_n")]
+
+
+def fleet_from_sums(sums: DataFrame) -> DataFrame:
+    """``fleet_daily_pooled`` out of any number of ``reading_sums`` per date."""
+    total = sums.groupBy("date").agg(*[F.sum(c).alias(c) for c in ("readings", "active_readings", "fuel_sum", "fuel_n")])
+    return total.select("date", "readings", (F.col("active_readings") * 100.0 / F.col("readings")).alias("utilization"),
+                        F.try_divide("fuel_sum", "fuel_n").alias("avg_fuel"))
+
+
 def fleet_daily_by_machine(machine_days: DataFrame) -> DataFrame:
     """Per date, the mean of machine-day figures, so each machine weighs the same."""
     return (machine_days.groupBy("date")
@@ -127,7 +142,7 @@ def sensor_id_variants(readings: DataFrame) -> DataFrame:
     """Machine ids spelled several ways that differ only in case or outer white space."""
     per_text = (readings.where(F.col("equipment_id").isNotNull())
                 .groupBy("equipment_id").agg(F.count(F.lit(1)).alias("n")))
-    return (per_text.groupBy(F.upper(F.btrim(F.col("equipment_id"), F.lit(" \t\n\r\f\v"))).alias("canonical_id"))
+    return (per_text.groupBy(machine_id("equipment_id").alias("canonical_id"))
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("readings"))
             .where(F.col("variants") > 1))
 

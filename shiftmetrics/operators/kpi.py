@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.columns import RANGE_RAIN_LABELS, rain_label
+from shiftmetrics.functions.columns import RANGE_RAIN_LABELS, nan_to_null, rain_label
 from shiftmetrics.operators.equipment import equipment_daily, fleet_daily_by_machine, \
     fleet_daily_pooled
 from shiftmetrics.operators.production import daily_production_clamped, \
@@ -45,8 +45,13 @@ REBUILD = RebuildDefaults()
 def daily_metrics_rebuild(logs: DataFrame, readings: DataFrame, observed_weather: DataFrame,
                           as_of: dt.date | str, defaults: RebuildDefaults = REBUILD) -> DataFrame:
     """Whole-table KPI rows, one per date with positive production."""
-    prod = daily_production_positive(logs)
-    fleet = fleet_daily_pooled(readings).select(
+    return rebuild_rows(daily_production_positive(logs), fleet_daily_pooled(readings), observed_weather, as_of, defaults)
+
+
+def rebuild_rows(prod: DataFrame, fleet: DataFrame, observed_weather: DataFrame, as_of: dt.date | str,
+                 defaults: RebuildDefaults = REBUILD) -> DataFrame:
+    """Whole-table KPI rows out of the daily production and the pooled figures of the fleet."""
+    fleet = fleet.select(
         "date", F.col("utilization").alias("pooled_util"), F.col("avg_fuel").alias("pooled_fuel"),
         F.lit(True).alias("has_readings"))
     day = prod.join(fleet, "date", "left")
@@ -124,6 +129,30 @@ def kpi_definition_diff(rebuild: DataFrame, range_kpis: DataFrame, start, end) -
                     "range_fuel_efficiency"))
 
 
+# Tons by which a stored total may differ from its logs.
+TOTAL_TOLERANCE = 0.01
+
+
+def stale_kpi_dates(stored: DataFrame, logs: DataFrame, tolerance: float = TOTAL_TOLERANCE) -> DataFrame:
+    """Dates on which the stored KPI table and the production logs disagree, with the first reason that applies.
+
+    ``missing``: output was logged, but nothing is stored. ``orphan``: stored without a log.
+    ``repeated``: stored more than once. ``differs``: the stored total is unusable or off by more
+    than ``tolerance``. Both tables are reduced to one row per date before they are compared.
+    """
+    total = nan_to_null("total_production_daily")
+    kept = stored.groupBy("date").agg(F.count("*").alias("n"), F.max(total).alias("total"))
+    source = daily_production_clamped(logs).select("date", F.col("total_production_daily").alias("source_total"))
+    rows = F.coalesce("n", F.lit(0))
+    stored_total = F.when(rows == 1, F.col("total"))
+    off = F.coalesce(F.abs(stored_total - F.col("source_total")) > tolerance, F.lit(True))
+    # A day without output may be stored or not: the two KPI definitions differ there.
+    reason = (F.when(rows == 0, F.when(F.col("source_total") > 0, "missing"))
+              .when(F.col("source_total").isNull(), "orphan").when(rows > 1, "repeated").when(off, "differs"))
+    return kept.join(source, "date", "full_outer").select(
+        "date", reason.alias("reason"), rows.alias("stored_rows"), stored_total.alias("stored_total"), "source_total").where("reason IS NOT NULL")
+
+
 def replace_batch_dates(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Stored rows on dates absent from the batch, plus every batch row.
 

@@ -15,6 +15,7 @@ from shiftmetrics.functions.columns import (
     clamp_non_negative,
     month_start,
     nan_to_null,
+    one_spelling,
     positive,
 )
 
@@ -40,6 +41,19 @@ def daily_production_positive(logs: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("shifts_count")))
 
 
+def production_sums() -> list:
+    """Sums that the daily output and grade of positive rows follow from; those of several sets add up."""
+    return [F.sum("tons_extracted").alias("tons"), F.sum("quality_grade").alias("grade_sum"),
+            F.count("quality_grade").alias("grade_n"), F.count(F.lit(1)).alias("shifts")]
+
+
+def production_from_sums(sums: DataFrame) -> DataFrame:
+    """``daily_production_positive`` out of any number of ``production_sums`` per date."""
+    total = sums.groupBy("date").agg(*[F.sum(c).alias(c) for c in ("tons", "grade_sum", "grade_n", "shifts")])
+    return total.select("date", F.col("tons").alias("total_production_daily"),
+                        F.try_divide("grade_sum", "grade_n").alias("average_quality_grade"), F.col("shifts").alias("shifts_count"))
+
+
 def daily_production_clamped(logs: DataFrame) -> DataFrame:
     """Per date over all rows, bad tonnage counted as 0; grade averaged over every row."""
     return (clean_logs(logs)
@@ -216,7 +230,5 @@ def mine_status_current(versions: DataFrame) -> DataFrame:
     """Newest version of each mine, however late it arrived, with its status in one spelling."""
     columns = ("mine_code", "mine_name", "location", "operational_status")
     newest = versions.groupBy("mine_id").agg(F.max(F.struct("recorded_at", "version_id", *columns)).alias("v"))
-    status = F.btrim(F.col("v.operational_status"), F.lit(" \t\n\r\f\v"))
-    status = F.concat(F.upper(F.substring(status, 1, 1)), F.lower(F.substring(status, F.lit(2), F.length(status))))
     return newest.select("mine_id", "v.mine_code", "v.mine_name", "v.location",
-                         F.when(status != "", status).alias("operational_status"), "v.recorded_at")
+                         one_spelling("v.operational_status").alias("operational_status"), "v.recorded_at")

@@ -29,8 +29,8 @@ OTHER_SEASON = (26.5, 0.4, 15.0)
 TEMPERATURE_SPREAD = (-2.0, 3.0)
 
 
-def weather_latest_observation(flat: DataFrame) -> DataFrame:
-    """Per date, the newest complete figures across all fetches, rounded and labelled.
+def weather_latest_observation(flat: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Per date (and ``keys``), the newest complete figures across all fetches, rounded and labelled.
 
     ``max`` over a struct ordered (fetched_at, payload_id) picks the latest
     fetch, ties to the larger payload id, and combines map-side.
@@ -38,11 +38,11 @@ def weather_latest_observation(flat: DataFrame) -> DataFrame:
     complete = flat.where(F.col("date").isNotNull()
                           & F.col("temperature_mean").isNotNull()
                           & F.col("precipitation_sum").isNotNull())
-    latest = (complete.groupBy("date")
+    latest = (complete.groupBy(*keys, "date")
               .agg(F.max(F.struct("fetched_at", "payload_id", "temperature_mean",
                                   "precipitation_sum")).alias("m")))
     return latest.select(
-        "date",
+        *keys, "date",
         round1("m.temperature_mean").alias("temperature_mean"),
         round1("m.precipitation_sum").alias("precipitation_sum"),
         rain_label("m.precipitation_sum", REBUILD_RAIN_LABELS).alias("weather_impact"),

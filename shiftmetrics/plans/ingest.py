@@ -53,12 +53,12 @@ def load_new_files(st: TableStore, lines: DataFrame, target: str, typed: Callabl
     return rows
 
 
-def _load_dump(st: TableStore, lines: DataFrame, table: str) -> DataFrame:
+def load_dump(st: TableStore, lines: DataFrame, table: str) -> DataFrame:
     return load_new_files(st, lines, table, lambda x: typed_inserts(x, table), lambda x: split_inserts(x, table),
                           "dump_quarantine", _without_line)
 
 
-def _load_readings(st: TableStore, lines: DataFrame) -> DataFrame:
+def load_readings(st: TableStore, lines: DataFrame) -> DataFrame:
     return load_new_files(st, lines, "equipment_sensors", typed_records, split_records, "sensor_csv_quarantine", _by_time)
 
 
@@ -83,7 +83,7 @@ def ingest_dump_production(spark: SparkSession, data_dir: str,
     inserts to ``dump_quarantine``.
     """
     st = store_for(spark, data_dir, "ingest_dump_production", store)
-    return _load_dump(st, _dump_lines(spark, data_dir), "production_logs")
+    return load_dump(st, _dump_lines(spark, data_dir), "production_logs")
 
 
 def _sql_text(pattern: str) -> str:
@@ -153,7 +153,7 @@ def ingest_dump_mines(spark: SparkSession, data_dir: str,
     ``dump_quarantine``.
     """
     st = store_for(spark, data_dir, "ingest_dump_mines", store)
-    return _load_dump(st, _dump_lines(spark, data_dir), "mines")
+    return load_dump(st, _dump_lines(spark, data_dir), "mines")
 
 
 INGEST_DUMP_MINES_SQL = _dump_sql("mines")
@@ -167,7 +167,7 @@ def ingest_sensor_csv(spark: SparkSession, data_dir: str,
     ``sensor_csv_quarantine``.
     """
     st = store_for(spark, data_dir, "ingest_sensor_csv", store)
-    return _load_readings(st, read(spark, data_dir, "sensor_csv_lines"))
+    return load_readings(st, read(spark, data_dir, "sensor_csv_lines"))
 
 
 def _csv_field(name: str) -> str:
@@ -221,9 +221,9 @@ def seed_if_empty(spark: SparkSession, data_dir: str,
         st.create_if_missing(name)
     def load(name: str) -> None:
         if name != "equipment_sensors":
-            _load_dump(st, _dump_lines(spark, data_dir), name)
+            load_dump(st, _dump_lines(spark, data_dir), name)
         elif has_table(spark, data_dir, "sensor_csv_lines"):
-            _load_readings(st, read(spark, data_dir, "sensor_csv_lines"))
+            load_readings(st, read(spark, data_dir, "sensor_csv_lines"))
         else:
             warnings.warn("no sensor_csv_lines landed; equipment_sensors stays empty", stacklevel=2)
 

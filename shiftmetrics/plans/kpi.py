@@ -10,8 +10,12 @@ until then, and a rerun after a stop produces the same table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shiftmetrics.functions.columns import calendar_day
 from shiftmetrics.operators import kpi
+from shiftmetrics.operators.equipment import fleet_from_sums, reading_sums
+from shiftmetrics.operators.production import positive_logs, production_from_sums, production_sums
 from shiftmetrics.operators.quality import validation_log_entry, validation_report
 from shiftmetrics.plans.common import AS_OF, RANGE_END, RANGE_START, read, store_for
 from shiftmetrics.plans.equipment import _READINGS
@@ -22,6 +26,36 @@ from shiftmetrics.sinks.store import TableStore
 KPI_TABLE = "daily_production_metrics"
 
 
+def day_sums(st: TableStore, table: str) -> DataFrame:
+    """Sums per date and part of ``production_logs`` or ``equipment_sensors``, as they are in the store.
+
+    They are kept next to the table under the part's id, so only parts that came since the last call
+    are read.
+    """
+    name, keep, sums = {
+        "production_logs": ("production_day_sums", positive_logs, production_sums),
+        "equipment_sensors": ("reading_day_sums", lambda rows: rows.withColumn("date", calendar_day("timestamp")), reading_sums),
+    }[table]
+    parts = st.parts(table)
+    # As many rows as loads, with their names only.
+    known = {r.part for r in st.read(name).select("part").distinct().collect()}
+    new = {part: path for part, path in parts.items() if part not in known}
+    if new:
+        st.append(name, keep(st.read_parts(table, new)).groupBy("part", "date").agg(*sums()))
+    return st.read(name).where(F.col("part").isin(list(parts)))
+
+
+def rows_from_sums(spark: SparkSession, data_dir: str, production: DataFrame, readings: DataFrame, as_of: str) -> DataFrame:
+    """Whole-table KPI rows out of the sums of ``day_sums``."""
+    return kpi.rebuild_rows(production_from_sums(production), fleet_from_sums(readings), observed_weather(spark, data_dir), as_of)
+
+
+def replace_kpis(spark: SparkSession, data_dir: str, st: TableStore, as_of: str) -> None:
+    """Rebuild the stored KPI table from all production logs and readings in the store."""
+    rows = rows_from_sums(spark, data_dir, day_sums(st, "production_logs"), day_sums(st, "equipment_sensors"), as_of)
+    st.replace(KPI_TABLE, rows, sort_by=["date"])
+
+
 def rebuild_rows(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Whole-table KPI rows from all logs, all readings and resolved weather (no write)."""
     return kpi.daily_metrics_rebuild(read(spark, data_dir, "production_logs"),
@@ -33,10 +67,11 @@ def daily_metrics_rebuild(spark: SparkSession, data_dir: str, as_of: str = AS_OF
                           store: TableStore | None = None) -> DataFrame:
     """Rebuild the daily KPI table and replace the stored table with it.
 
+    In a lasting store only logs and readings that came since the last rebuild are read.
     Returns the stored table as committed.
     """
     st = store_for(spark, data_dir, "daily_metrics_rebuild", store)
-    st.replace(KPI_TABLE, rebuild_rows(spark, data_dir, as_of), sort_by=["date"])
+    replace_kpis(spark, data_dir, st, as_of)
     return st.read(KPI_TABLE)
 
 
@@ -149,6 +184,28 @@ UNION ALL
 SELECT * FROM b"""
 
 
+def stale_kpi_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates whose stored KPI row no longer agrees with the production logs, for a refresh."""
+    return kpi.stale_kpi_dates(stored_kpis(spark, data_dir), read(spark, data_dir, "production_logs"))
+
+
+STALE_KPI_DATES_SQL = """
+WITH s AS (
+  SELECT date, count(*) AS n, max(CASE WHEN isnan(total_production_daily) THEN NULL ELSE total_production_daily END) AS total
+  FROM daily_production_metrics GROUP BY date),
+p AS (
+  SELECT date, sum(CASE WHEN tons_extracted > 0 AND NOT isnan(tons_extracted) THEN tons_extracted ELSE 0 END) AS source_total
+  FROM production_logs GROUP BY date)
+SELECT * FROM (
+  SELECT date,
+         CASE WHEN n IS NULL THEN CASE WHEN source_total > 0 THEN 'missing' END
+              WHEN source_total IS NULL THEN 'orphan' WHEN n > 1 THEN 'repeated'
+              WHEN total IS NULL OR abs(total - source_total) > 0.01 THEN 'differs' END AS reason,
+         coalesce(n, 0) AS stored_rows, CASE WHEN n = 1 THEN total END AS stored_total, source_total
+  FROM s FULL JOIN p USING (date)) x
+WHERE reason IS NOT NULL"""
+
+
 def stored_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, KPI_TABLE)
 

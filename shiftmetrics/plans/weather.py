@@ -97,6 +97,20 @@ def _seasonal_sql(spine: str) -> str:
     return body.replace("FROM spine", f"FROM ({spine}) s")
 
 
+def impute_seasonal_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seasonal stand-in weather of every date that has a production log."""
+    dates = read(spark, data_dir, "production_logs").select("date").where("date IS NOT NULL").distinct()
+    temperature, rain, label = w.impute_seasonal_weather(F.col("date"))
+    return dates.select("date", temperature.alias("temperature_mean"), rain.alias("precipitation_sum"), label.alias("weather_impact"))
+
+
+IMPUTE_SEASONAL_WEATHER_SQL = f"""
+SELECT date, CAST(round(CAST(temp_raw AS DECIMAL(38, 10)), 1) AS DOUBLE) AS temperature_mean,
+       CAST(round(CAST(rain_raw AS DECIMAL(38, 10)), 1) AS DOUBLE) AS precipitation_sum,
+       CASE WHEN rain_raw > 10 THEN 'Heavy Rain' WHEN rain_raw > 0 THEN 'Light Rain' ELSE 'Clear' END AS weather_impact
+FROM ({_seasonal_sql("SELECT DISTINCT date AS d FROM production_logs WHERE date IS NOT NULL")}) s"""
+
+
 def _resolve_sql(spine: str, as_of: str) -> str:
     return f"""
 SELECT date,

@@ -35,6 +35,10 @@ SCHEMAS: dict[str, str] = {
                          "fuel_efficiency DOUBLE, rainfall_mm DOUBLE, weather_impact STRING",
     "mine_versions": "version_id BIGINT, mine_id BIGINT, mine_code STRING, mine_name STRING, "
                      "location STRING, operational_status STRING, recorded_at TIMESTAMP_NTZ",
+    "equipment_assignments": "assignment_id BIGINT, equipment_id STRING, mine_id BIGINT, valid_from DATE",
+    "mine_sites": "mine_id BIGINT, site_id BIGINT",
+    "site_weather_payloads": "payload_id BIGINT, site_id BIGINT, fetched_at TIMESTAMP_NTZ, request_date DATE, "
+                             "body STRING",
     "kpi_refresh_dates": "refresh_id BIGINT, date DATE",
     "kpi_validation_log": "log_id BIGINT, refresh_id BIGINT, logged_at TIMESTAMP_NTZ, message STRING",
     # Quarantine and audit tables written by the jobs.
@@ -46,6 +50,10 @@ SCHEMAS: dict[str, str] = {
                              "reason STRING",
     "weather_payload_quarantine": "payload_id BIGINT, fetched_at TIMESTAMP_NTZ, "
                                   "request_date DATE, reason STRING",
+    # Sums per date of each part of a table, from which the KPIs follow without the rows themselves.
+    "production_day_sums": "part STRING, date DATE, tons DOUBLE, grade_sum DOUBLE, grade_n BIGINT, shifts BIGINT",
+    "reading_day_sums": "part STRING, date DATE, readings BIGINT, active_readings BIGINT, fuel_sum DOUBLE, "
+                        "fuel_n BIGINT",
     # Which landed files each load of a table holds.
     "loaded_files": "target STRING, load_id STRING, file_name STRING",
     # What the last forecast run reported.

@@ -18,10 +18,10 @@ DAILY_ARRAYS = ("time", "temperature_2m_mean", "precipitation_sum")
 REJECT_REASONS = ("empty", "invalid_json", "error", "no_daily")
 
 
-def _parsed(payloads: DataFrame) -> DataFrame:
+def _parsed(payloads: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     v = F.try_parse_json("body")
     return payloads.select(
-        "payload_id", "fetched_at", "request_date", "body",
+        *keys, "payload_id", "fetched_at", "request_date", "body",
         v.alias("v"),
         F.try_variant_get(v, "$.daily.time", "array<string>").alias("times"),
         F.try_variant_get(v, "$.daily.temperature_2m_mean", "array<variant>").alias("temps"),
@@ -42,15 +42,15 @@ def _element_double(arr: str, pos: Column) -> Column:
     return F.try_variant_get(F.try_element_at(F.col(arr), pos + 1), "$", "double")
 
 
-def weather_json_flatten(payloads: DataFrame) -> DataFrame:
-    """One row per (payload, position of ``daily.time``) for usable responses."""
-    p = _parsed(payloads)
+def weather_json_flatten(payloads: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """One row per (payload, position of ``daily.time``) for usable responses; ``keys`` are carried along."""
+    p = _parsed(payloads, keys)
     usable = p.where(_usable(p) & ~F.coalesce(
         F.try_variant_get("v", "$.error", "boolean"), F.lit(False)))
-    exploded = usable.select("payload_id", "fetched_at", "temps", "rains",
+    exploded = usable.select(*keys, "payload_id", "fetched_at", "temps", "rains",
                              F.posexplode("times").alias("position", "time_text"))
     return exploded.select(
-        "payload_id", F.col("position").cast("int").alias("position"), "fetched_at",
+        *keys, "payload_id", F.col("position").cast("int").alias("position"), "fetched_at",
         F.try_to_date("time_text").alias("date"),
         _element_double("temps", F.col("position")).alias("temperature_mean"),
         _element_double("rains", F.col("position")).alias("precipitation_sum"))

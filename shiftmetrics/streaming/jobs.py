@@ -14,11 +14,12 @@ import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftmetrics.functions.columns import ACTIVE_STATUS, nan_to_null, positive
+from shiftmetrics.functions.columns import nan_to_null, positive
+from shiftmetrics.operators.equipment import reading_sums
 from shiftmetrics.plans.common import store_for
 from shiftmetrics.session import lasting_dir, new_run_dir
 from shiftmetrics.sinks.store import TableStore
@@ -121,13 +122,6 @@ SELECT date, sum(tons_extracted) AS total_production_daily,
 FROM production_logs WHERE tons_extracted > 0 AND NOT isnan(tons_extracted) GROUP BY date"""
 
 
-def _reading_sums() -> list[Column]:
-    fuel = nan_to_null("fuel_consumption")
-    return [F.count(F.lit(1)).alias("readings"),
-            F.sum(F.when(F.col("status") == ACTIVE_STATUS, 1).otherwise(0)).alias("active_readings"),
-            F.sum(fuel).alias("fuel_sum"), F.count(fuel).alias("fuel_n")]
-
-
 def stream_fleet_daily(spark: SparkSession, data_dir: str,
                        settings: StreamSettings | None = None) -> DataFrame:
     """Per-day fleet utilization and mean fuel, kept current as readings stream in.
@@ -135,7 +129,7 @@ def stream_fleet_daily(spark: SparkSession, data_dir: str,
     The final rows equal the batch ``fleet_daily_pooled``.
     """
     sums = _summed(spark, data_dir, "equipment_sensors", ["date"],
-                   lambda rows: rows.groupBy(F.to_date("timestamp").alias("date")).agg(*_reading_sums()),
+                   lambda rows: rows.groupBy(F.to_date("timestamp").alias("date")).agg(*reading_sums()),
                    settings or default_settings(spark, data_dir, "stream_fleet_daily"))
     return sums.select("date", "readings",
                        (F.col("active_readings") * 100.0 / F.col("readings")).alias("utilization"),
@@ -148,7 +142,7 @@ def stream_equipment_hourly(spark: SparkSession, data_dir: str,
     hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz").alias("window_start")
     sums = _summed(spark, data_dir, "equipment_sensors", ["equipment_id", "window_start"],
                    lambda rows: (rows.where(F.col("equipment_id").isNotNull())
-                                 .groupBy("equipment_id", hour).agg(*_reading_sums())),
+                                 .groupBy("equipment_id", hour).agg(*reading_sums())),
                    settings or default_settings(spark, data_dir, "stream_equipment_hourly"))
     return sums.select("equipment_id", "window_start", "readings", "active_readings",
                        F.try_divide("fuel_sum", "fuel_n").alias("avg_fuel"))

@@ -10,7 +10,8 @@ import duckdb
 
 TABLES = ("mines", "production_logs", "equipment_sensors", "weather_payloads",
           "insert_dump_lines", "sensor_csv_lines", "daily_production_metrics",
-          "mine_versions", "kpi_refresh_dates", "kpi_validation_log")
+          "mine_versions", "equipment_assignments", "mine_sites", "site_weather_payloads",
+          "kpi_refresh_dates", "kpi_validation_log")
 
 
 def data_dir(scale: str) -> str:
