@@ -7,9 +7,12 @@ has its own number of segments. A few segments per band are also indexed with
 each single element left out, which counts double, so that empty segments, which
 would put unrelated documents together, need no index entries.
 
-Documents that meet under a segment's hash form candidate clusters. Within a
-cluster, whole sets are compared exactly, stopping early for documents already
-linked, and the links give the components.
+Documents that meet under a segment's hash form candidate clusters. Common
+passages chain many unrelated documents into one cluster, so clusters are first
+split by bitmaps of about a bit per n-gram: where two bitmaps differ, the sets
+differ, which rules out nearly all pairs at a small part of the sets' size. Within
+what is left of a cluster, whole sets are compared exactly, stopping early for
+documents already linked, and the links give the components.
 """
 
 from __future__ import annotations
@@ -84,6 +87,25 @@ def fingerprints(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(total[ends] - total[ends - counts] + counts.astype(np.uint64)).view(np.int64)
 
 
+def parity_maps(grams: np.ndarray, counts: np.ndarray) -> list[bytes | None]:
+    """One bitmap per set: whether an odd number of its elements fall on each bit.
+
+    It has a power of two of bits, at least as many as the set has elements. Two sets differ
+    in at least as many elements as their bitmaps differ in bits.
+    """
+    widths = map_widths(counts)
+    starts = np.cumsum(widths) - widths
+    owner = np.repeat(np.arange(len(counts)), counts)
+    places = (mix(grams ^ np.uint64(0x2545F4914F6CDD1D)) & (widths[owner] - 1).astype(np.uint64)).astype(np.int64)
+    bits = np.packbits((np.bincount(starts[owner] + places, minlength=int(widths.sum())) & 1).astype(np.uint8))
+    return [bits[s // 8:(s + w) // 8].tobytes() if n else None for s, w, n in zip(starts.tolist(), widths.tolist(), counts.tolist())]
+
+
+def map_widths(counts: np.ndarray) -> np.ndarray:
+    """Bits of the bitmaps of sets of these sizes."""
+    return 1 << np.maximum(6, np.ceil(np.log2(np.maximum(counts, 1)))).astype(np.int64)
+
+
 def segment_keys(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Index keys of each set, and the set each key belongs to."""
     if not len(grams):
@@ -127,10 +149,24 @@ def segment_keys(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[n
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _indexed(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Each document with the size and fingerprint of its set and the set's index keys."""
+def _described(docs: DataFrame, n: int) -> DataFrame:
+    """Each document with the size, fingerprint and bitmap of its set."""
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher(lower=True)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                grams, counts = shingle_sets(hasher(part.column("text")), n)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(fingerprints(grams, counts), mask=counts == 0),
+                     pa.array(parity_maps(grams, counts), pa.binary())], names=["doc_id", "n_shingles", "set_id", "bits"])
+
+    return docs.select("doc_id", "text").mapInArrow(describe, f"doc_id {id_type}, n_shingles bigint, set_id bigint, bits binary")
+
+
+def _entries(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """The index: ``set_id`` of each set under each of its keys."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(lower=True), set()
         for batch in batches:
@@ -139,22 +175,95 @@ def _indexed(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 sums = fingerprints(grams, counts)
                 keys, owner = segment_keys(grams, counts, percent)
                 order = np.argsort(owner, kind="stable")
-                keys, cut = keys[order].view(np.int64), np.searchsorted(owner[order], np.arange(len(counts) + 1))
+                keys, owner = keys[order].view(np.int64), owner[order]
                 # Copies met before in this task need no second set of keys.
                 fresh = np.zeros(len(counts), dtype=bool)
                 for i, s in enumerate(sums.tolist()):
                     fresh[i] = s not in seen
                     seen.add(s)
-                lengths = np.where(fresh, np.diff(cut), 0)
-                keep = np.repeat(fresh, np.diff(cut))
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)), pa.array(keys[keep]))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(sums, mask=counts == 0), lists],
-                    names=["doc_id", "n_shingles", "set_id", "keys"])
+                keep = fresh[owner]
+                yield pa.RecordBatch.from_arrays([pa.array(sums[owner[keep]]), pa.array(keys[keep])], names=["set_id", "key"])
+
+    return docs.select("text").mapInArrow(index, "set_id bigint, key bigint")
+
+
+class Bitmaps:
+    """Bitmaps of a cluster's sets by width, with each also folded to half its width."""
+
+    def __init__(self, sizes: np.ndarray, bits: list[bytes]):
+        self.sizes = sizes
+        self.widths = map_widths(sizes)
+        self.whole, self.half, self.at = {}, {}, np.zeros(len(sizes), dtype=np.int64)
+        for width in np.unique(self.widths).tolist():
+            own = np.flatnonzero(self.widths == width)
+            self.at[own] = np.arange(len(own))
+            rows = np.frombuffer(b"".join(bits[i] for i in own), dtype=np.uint8).reshape(len(own), width // 8)
+            self.whole[width] = rows.view(np.uint64)
+            # Elements that fell on a bit of either half fall on the same bit of the narrower map.
+            self.half[width] = (rows[:, :width // 16] ^ rows[:, width // 16:]).copy()
+
+    def near(self, a: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Which of ``others`` may be similar enough to set ``a``."""
+        both = self.sizes[a] + self.sizes[others]
+        fits = 100 * np.minimum(self.sizes[a], self.sizes[others]) >= percent * np.maximum(self.sizes[a], self.sizes[others])
+        width, at = int(self.widths[a]), self.at[a]
+        for other in np.unique(self.widths[others[fits]]).tolist():
+            own = np.flatnonzero(fits & (self.widths[others] == other))
+            rows = self.at[others[own]]
+            if other == width:
+                differ = self.whole[width][rows] ^ self.whole[width][at]
+            elif other == 2 * width:
+                differ = self.half[other][rows] ^ self.whole[width][at].view(np.uint8)
+            elif 2 * other == width:
+                differ = self.whole[other].view(np.uint8)[rows] ^ self.half[width][at]
+            else:
+                continue
+            fits[own] = (100 + percent) * np.bitwise_count(differ).sum(axis=1, dtype=np.int64) <= (100 - percent) * both[own]
+        return fits
+
+
+def near_sets(maps: Bitmaps, block: np.ndarray, percent: int) -> list[tuple[int, int]]:
+    """Links that connect all sets whose bitmaps are near; with two blocks, only pairs across them count."""
+    across = block.min() != block.max()
+    open_sets, queue = np.arange(len(block)), []
+    links: list[tuple[int, int]] = []
+    while len(open_sets):
+        if not queue:
+            queue.append(int(open_sets[0]))
+            open_sets = open_sets[1:]
+        a = queue.pop()
+        hit = maps.near(a, open_sets, percent)
+        if across:
+            hit &= block[open_sets] != block[a]
+        found = open_sets[hit].tolist()
+        links += [(a, b) for b in found]
+        queue += found
+        open_sets = open_sets[~hit]
+    return links
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """Copy the sets of clusters of several blocks to every pair of blocks that theirs is part of."""
+    pairs = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
+        F.least(F.col("block"), other).alias("low"), F.greatest(F.col("block"), other).alias("high"))))
+    return members.withColumn("block", F.pmod("set_id", "blocks")).withColumn("pair", pairs)
 
-    return docs.select("doc_id", "text").mapInArrow(
-        index, f"doc_id {id_type}, n_shingles bigint, set_id bigint, keys array<bigint>")
+
+def _with_blocks(clusters: DataFrame, block_sets: int) -> DataFrame:
+    """Add the number of ``blocks`` that each set's cluster is compared in."""
+    return clusters.join(clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block_sets).alias("blocks")), "cluster")
+
+
+def _split(clusters: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Split ``clusters(set_id, cluster)`` into sets that are connected by near bitmaps; single ones go."""
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        ids = group["set_id"].to_numpy()
+        links = near_sets(Bitmaps(group["n_shingles"].to_numpy(), group["bits"].tolist()), group["block"].to_numpy(), percent)
+        return pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]}, dtype="int64")
+
+    links = (_in_blocks(_with_blocks(clusters, block_sets).join(sets, "set_id")).select("cluster", "pair", "set_id", "block", "n_shingles", "bits")
+             .groupBy("cluster", "pair").applyInPandas(compare, "a bigint, b bigint"))
+    return connected_components(links).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
 
 
 def linked_sets(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -198,7 +307,7 @@ def linked_sets(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list
     return links
 
 
-def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int, block_sets: int) -> DataFrame:
+def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` between sets of a cluster that are similar enough.
 
     ``members(doc_id, set_id, cluster, blocks)`` names one document per set.
@@ -222,13 +331,9 @@ def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int, block_s
         links = linked_sets([np.asarray(g) for g in group["grams"]], group["block"].to_numpy(), percent)
         return pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]}, dtype="int64")
 
-    block = F.pmod("set_id", "blocks")
-    pairs = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
-        F.least(F.col("block"), other).alias("low"), F.greatest(F.col("block"), other).alias("high"))))
-    return (docs.select("doc_id", "text").join(members, "doc_id").select("text", "set_id", "cluster", "blocks")
-            .mapInArrow(sets, "set_id bigint, cluster bigint, blocks bigint, grams array<bigint>")
-            .withColumn("block", block).withColumn("pair", pairs)
-            .groupBy("cluster", "pair").applyInPandas(compare, "a bigint, b bigint"))
+    found = (docs.select("doc_id", "text").join(members, "doc_id").select("text", "set_id", "cluster", "blocks")
+             .mapInArrow(sets, "set_id bigint, cluster bigint, blocks bigint, grams array<bigint>"))
+    return (_in_blocks(found).groupBy("cluster", "pair").applyInPandas(compare, "a bigint, b bigint"))
 
 
 def near_duplicates(docs: DataFrame, ngram: int = NGRAM, min_percent: int = MIN_PERCENT,
@@ -241,19 +346,19 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, min_percent: int = MIN_
     one n-gram; null and empty texts link with nothing. N-grams are compared by
     64-bit hashes. Rows that share an id are told apart by their texts.
     """
-    index = staged(_indexed(docs, ngram, min_percent), "shingle-index")
-    entries = index.select("set_id", F.explode("keys").alias("key"))
+    index = staged(_described(docs, ngram), "shingle-sets")
     first = F.first("set_id").over(Window.partitionBy("key").orderBy("set_id"))
-    clusters = connected_components(entries.select(F.col("set_id").alias("a"), first.alias("b")))
+    clusters = connected_components(_entries(docs, ngram, min_percent).select(F.col("set_id").alias("a"), first.alias("b")))
     clusters = staged(clusters.select(F.col("node").alias("set_id"), F.col("root").alias("cluster")), "clusters")
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block_sets).alias("blocks"))
-    members = (index.where("set_id is not null").select("set_id", "doc_id").join(clusters, "set_id")
-               .groupBy("set_id", "cluster").agg(F.min("doc_id").alias("doc_id")).join(sizes, "cluster")
-               .select("doc_id", "set_id", "cluster", "blocks"))
+    own = index.where("set_id is not null")
+    one_each = own.join(clusters, "set_id", "left_semi").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
+    clusters = staged(_split(clusters, one_each, min_percent, block_sets), "split-clusters")
+    members = (own.select("set_id", "doc_id").join(_with_blocks(clusters, block_sets), "set_id")
+               .groupBy("set_id", "cluster", "blocks").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "set_id", "cluster", "blocks"))
     members = staged(members, "cluster-members")
     if members.count() <= max_broadcast:
         members = F.broadcast(members)
-    roots = staged(connected_components(_verified(docs, members, ngram, min_percent, block_sets)), "components")
+    roots = staged(connected_components(_verified(docs, members, ngram, min_percent)), "components")
     # Documents without a set stand alone under their own id.
     own = index.select("doc_id", "n_shingles", "set_id").join(
         roots.withColumnRenamed("node", "set_id"), "set_id", "left").select(
