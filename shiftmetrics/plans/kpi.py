@@ -21,6 +21,7 @@ from shiftmetrics.plans.common import AS_OF, RANGE_END, RANGE_START, read, store
 from shiftmetrics.plans.equipment import _READINGS
 from shiftmetrics.plans.production import DAILY_PRODUCTION_POSITIVE_SQL
 from shiftmetrics.plans.weather import observed_weather, resolved_for_dates_sql
+from shiftmetrics.sinks import catalog
 from shiftmetrics.sinks.store import TableStore
 
 KPI_TABLE = "daily_production_metrics"
@@ -72,6 +73,7 @@ def daily_metrics_rebuild(spark: SparkSession, data_dir: str, as_of: str = AS_OF
     """
     st = store_for(spark, data_dir, "daily_metrics_rebuild", store)
     replace_kpis(spark, data_dir, st, as_of)
+    catalog.follow(st, KPI_TABLE)
     return st.read(KPI_TABLE)
 
 
@@ -174,6 +176,7 @@ def refresh_date_range(spark: SparkSession, data_dir: str, start: str = RANGE_ST
     if not entry.isEmpty():
         st.append("validation_log", entry)
     st.replace(KPI_TABLE, kpi.replace_batch_dates(st.read(KPI_TABLE), batch), sort_by=["date"])
+    catalog.follow(st, KPI_TABLE)
     return st.read(KPI_TABLE)
 
 

@@ -16,6 +16,8 @@ from shiftmetrics.operators.kpi import replace_batch_dates
 from shiftmetrics.plans.common import AS_OF, read, store_for
 from shiftmetrics.plans.ingest import INGEST_DUMP_PRODUCTION_SQL, INGEST_SENSOR_CSV_SQL, load_dump, load_readings
 from shiftmetrics.plans.kpi import DAILY_METRICS_REBUILD_SQL, KPI_TABLE, day_sums, replace_kpis, rows_from_sums
+from shiftmetrics.plans.weather import observed_weather
+from shiftmetrics.sinks import catalog
 from shiftmetrics.sinks.store import TableStore
 from shiftmetrics.sources.tables import has_table
 
@@ -40,6 +42,7 @@ def ingest_and_rebuild(spark: SparkSession, data_dir: str, as_of: str = AS_OF, s
     with st.together() as run:
         load_landed(spark, data_dir, run)
         replace_kpis(spark, data_dir, run, as_of)
+    catalog.follow(st, *catalog.TABLES)
     return st.read(KPI_TABLE)
 
 
@@ -82,6 +85,7 @@ def incremental_kpi_update(spark: SparkSession, data_dir: str, as_of: str = AS_O
         after = rows_from_sums(spark, data_dir, *sums, as_of)
         before = rows_from_sums(spark, data_dir, *[s.where(F.col("part").isin(parts)) for s, parts in zip(sums, old)], as_of)
         run.replace(KPI_TABLE, replace_batch_dates(run.read(KPI_TABLE), after), sort_by=["date"])
+    catalog.follow(st, *catalog.TABLES)
     figures = [F.col(f"{when}.{column}").alias(f"{when}_{name}") for name, column in COMPARED.items() for when in ("before", "after")]
     return (touched.join(after.alias("after"), "date").join(before.alias("before"), "date", "left")
             .select("date", F.coalesce("landed_logs", F.lit(0)).alias("landed_logs"), F.coalesce("landed_readings", F.lit(0)).alias("landed_readings"),
@@ -97,3 +101,14 @@ SELECT a.date, coalesce(l.n, 0) AS landed_logs, coalesce(r.n, 0) AS landed_readi
 FROM ({INGEST_AND_REBUILD_SQL}) a
 LEFT JOIN l ON l.date = a.date LEFT JOIN r ON r.date = a.date LEFT JOIN ({DAILY_METRICS_REBUILD_SQL}) b ON b.date = a.date
 WHERE l.n > 0 OR r.n > 0"""
+
+
+def publish_catalog_tables(spark: SparkSession, data_dir: str, database: str | None = None, store: TableStore | None = None) -> DataFrame:
+    """Publish the five tables in a catalog database, so that dashboards can query them by name in SQL.
+
+    Observed weather is brought up to date first. Returns one row per column, read back by name: its
+    place, type and non-null values, and the table's rows.
+    """
+    st = store_for(spark, data_dir, "publish_catalog_tables", store)
+    st.replace("weather_data", observed_weather(spark, data_dir), sort_by=["date"])
+    return catalog.profile(spark, catalog.publish(st, database))

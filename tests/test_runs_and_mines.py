@@ -8,7 +8,7 @@ import pytest
 
 from shiftmetrics.operators.kpi import stale_kpi_dates
 from shiftmetrics.operators.mines import mine_daily_metrics, production_by_mine_status
-from shiftmetrics.plans import forecast, kpi, runs
+from shiftmetrics.plans import forecast, kpi, production, reports, runs
 from shiftmetrics.sinks.store import TableStore
 from shiftmetrics.sources.tables import schema_of
 
@@ -182,3 +182,31 @@ def test_rebuild_and_forecast_uses_the_rebuilt_rows(spark, sf001):
     assert 0 <= row.mae <= row.rmse and row.r2 <= 1 and (row.n_train, row.n_test) == (62, 16)
     assert len(row.top_features) == 10 and 0 < sum(f.importance for f in row.top_features) <= 1.000001
     assert forecast.rebuild_and_forecast(spark, sf001, as_of="2022-01-01", store=store).count() == 0
+
+
+def test_published_tables_follow_a_rebuild(spark, landing):
+    land(spark, landing, "mines", [(1, "MINE001", "Pit", None, "Active")] * 2)
+    store = TableStore(spark, tempfile.mkdtemp(prefix="store-"), fallback=landing)
+    ask = lambda sql: [tuple(r) for r in spark.sql(sql).collect()]
+    for _ in range(2):
+        columns = runs.publish_catalog_tables(spark, landing, "test_mines", store).collect()
+        got = {(r.table_name, r.column_name): tuple(r)[2:] for r in columns}
+        assert len(columns) == len(got) == 5 + 5 + 5 + 3 + 7
+        assert got["mines", "location"] == (4, "string", 2, 0) and got["production_logs", "date"] == (1, "date", 2, 2)
+        assert got["equipment_sensors", "maintenance_alert"] == (5, "boolean", 3, 3)
+        assert got["equipment_sensors", "timestamp"] == (1, "timestamp_ntz", 3, 3) and got["weather_data", "date"] == (1, "date", 0, 0)
+    totals = "SELECT total_production_daily FROM test_mines.daily_production_metrics ORDER BY 1"
+    assert ask(totals) == [(1,), (7,)]
+    spark.conf.set("spark.shiftmetrics.database", "test_mines")
+    try:
+        kpi.daily_metrics_rebuild(spark, landing)  # another store
+        assert ask(totals) == [(1,), (7,)]
+        runs.ingest_and_rebuild(spark, landing, store=store)
+        assert ask(totals) == [(30,), (150,)]
+        assert ask("SELECT count(*) FROM test_mines.production_logs") == [(4,)]
+        spark.sql("USE test_mines")
+        for sql in (reports.RAINFALL_VS_PRODUCTION_SQL, reports.PRODUCTION_TREND_SQL, production.MINE_PERFORMANCE_SQL):
+            ask(sql)
+    finally:
+        spark.sql("USE default")
+        spark.conf.unset("spark.shiftmetrics.database")
