@@ -16,9 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents per language, and characters of each, that fill a dictionary.
+# Labelled documents per language that fill a dictionary, each with an equal share of it.
 SAMPLE_DOCS = 200
-SAMPLE_CHARS = 1_500
 DICTIONARY_BYTES = 96 << 10
 # Bytes compressed at a time: long texts would otherwise become their own dictionary.
 PIECE_BYTES = 2048
@@ -31,23 +30,28 @@ RESULT = "lang_pred string, score double, confident boolean"
 
 
 def language_dictionaries(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS,
-                          sample_chars: int = SAMPLE_CHARS, size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
+                          size: int = DICTIONARY_BYTES) -> dict[str, bytes]:
     """One dictionary per language of ``labelled(doc_id, text, lang)``.
 
     Each is built from about ``sample_docs`` documents picked by a hash of their
-    id. Rows without text or language are ignored.
+    id. Every one gives a passage from a hashed place in its whole text. Rows without text or
+    language are ignored.
     """
     rows = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0))
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_docs / n))]) \
-        if counts else F.lit(None).cast("map<string,double>")
+    if not counts:
+        return {}
+    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample_docs / n))])
+    passage = {lang: -(-size // min(n, sample_docs)) for lang, n in counts.items()}
+    width = F.element_at(F.create_map(*[F.lit(x) for item in passage.items() for x in item]), F.col("lang"))
+    start = F.pmod(F.xxhash64("doc_id", "text"), F.greatest(F.length("text") - width, F.lit(0)) + 1)
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
     sample = rows.where(draw < F.element_at(share, F.col("lang"))).select(
-        "lang", F.substring("text", 1, sample_chars).alias("text"), draw.alias("draw"), "doc_id")
-    parts: dict[str, list[str]] = {lang: [] for lang in counts}
+        "lang", F.col("text").substr(start.cast("int") + 1, width).alias("text"), draw.alias("draw"), "doc_id")
+    parts: dict[str, list[bytes]] = {lang: [] for lang in counts}
     for r in sample.orderBy("lang", "draw", "doc_id", "text").collect():
-        parts[r["lang"]].append(r["text"])
-    return {lang: "\n".join(texts).lower().encode()[:size] for lang, texts in sorted(parts.items()) if texts}
+        parts[r["lang"]].append(r["text"].lower().encode()[:passage[r["lang"]]])
+    return {lang: b"\n".join(texts) for lang, texts in sorted(parts.items()) if texts}
 
 
 def identified(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
