@@ -13,7 +13,7 @@ from shiftmetrics.operators.weather import weather_latest_observation
 from shiftmetrics.plans.common import read
 from shiftmetrics.plans.production import MINE_DAILY_PRODUCTION_SQL
 from shiftmetrics.plans.weather import WEATHER_JSON_FLATTEN_SQL
-from shiftmetrics.sources.weather import weather_json_flatten
+from shiftmetrics.sources import weather as source
 
 # Tonnage with missing and negative figures as 0.
 _TONS = "CASE WHEN tons_extracted > 0 AND NOT isnan(tons_extracted) THEN tons_extracted ELSE 0 END"
@@ -79,7 +79,7 @@ FROM b FULL JOIN p USING (mine_id, month)"""
 
 def mine_rain_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mine's output on dry, light-rain and heavy-rain days, by the weather observed at its own site."""
-    flat = weather_json_flatten(read(spark, data_dir, "site_weather_payloads"), ("site_id",))
+    flat = source.weather_json_flatten(read(spark, data_dir, "site_weather_payloads"), ("site_id",))
     return mines.mine_rain_effect(read(spark, data_dir, "production_logs"), read(spark, data_dir, "mine_sites"),
                                   weather_latest_observation(flat, ("site_id",)))
 
