@@ -61,6 +61,11 @@ def one_spelling(text: str | Column) -> Column:
     return F.when(t != "", F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, F.lit(2), F.length(t)))))
 
 
+def plain_status(text: str | Column) -> Column:
+    """A reading's status in lower case, without white space around it."""
+    return F.lower(F.btrim(col_(text), F.lit(WHITE_SPACE)))
+
+
 def share_pct(flag: Column) -> Column:
     """Percentage of rows where the 0/1 ``flag`` is 1."""
     return F.avg(flag) * F.lit(100.0)

@@ -20,6 +20,7 @@ from shiftmetrics.functions.columns import (
     machine_id,
     month_start,
     nan_to_null,
+    plain_status,
     share_pct,
     strict_bool,
 )
@@ -229,3 +230,67 @@ def fuel_reading_faults_daily(readings: DataFrame) -> DataFrame:
                  F.count(F.when(F.isnan(fuel), 1)).alias("nan_fuel"),
                  F.count(F.when(~F.isnan(fuel) & (fuel < 0), 1)).alias("negative_fuel"),
                  F.count(F.when(fuel == FUEL_SENTINEL, 1)).alias("sentinel_fuel")))
+
+
+MAINTENANCE_STATUS = "maintenance"
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def maintenance_response_times(readings: DataFrame) -> DataFrame:
+    """Per machine and time its maintenance began to answer alerts: the first of them, their number and the wait.
+
+    Alerts that nothing answered yet form one row per machine. Alerts are matched within a machine's
+    day first. What is left open after a day, one row, takes the first maintenance of a later day.
+    """
+    moment = F.col("timestamp")
+    in_maintenance = F.coalesce(plain_status("status") == MAINTENANCE_STATUS, F.lit(False))
+    alerting = ~in_maintenance & F.coalesce(F.col("maintenance_alert") == "True", F.lit(False))
+    moments = (readings.where(F.col("equipment_id").isNotNull() & (in_maintenance | alerting))
+               .select(machine_id("equipment_id").alias("equipment_id"), calendar_day(moment).alias("date"), "timestamp",
+                       F.when(alerting, moment).alias("alert"), F.when(in_maintenance, moment).alias("maintained"))
+               # One shuffle serves the removal of repeats and all steps within a day.
+               .repartition("equipment_id", "date").groupBy("equipment_id", "date", "timestamp")
+               .agg(F.max("alert").alias("alert"), F.max("maintained").alias("maintained")))
+    # Running backwards, the smallest maintenance time so far is the next one.
+    backwards = Window.partitionBy("equipment_id", "date").orderBy(F.desc("timestamp")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    same_day = (moments.withColumn("answered_at", F.min("maintained").over(backwards)).where(F.col("alert").isNotNull())
+                .groupBy("equipment_id", "date", "answered_at").agg(F.min("alert").alias("first_alert"), F.count("alert").alias("alerts")))
+    later_days = Window.partitionBy("equipment_id").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    days = (moments.groupBy("equipment_id", "date").agg(F.min("maintained").alias("first_maintained"))
+            .select("equipment_id", "date", F.min("first_maintained").over(later_days).alias("later")))
+    return (same_day.join(days, ["equipment_id", "date"])
+            .groupBy("equipment_id", F.coalesce("answered_at", "later").alias("answered_at"))
+            .agg(F.min("first_alert").alias("first_alert"), F.sum("alerts").alias("alerts"))
+            .withColumn("hours_waited", F.timestamp_diff("MICROSECOND", F.col("first_alert"), F.col("answered_at")) / _MICROS_PER_HOUR))
+
+
+def status_readings(readings: DataFrame) -> DataFrame:
+    """``equipment_id, status, timestamp`` of readings that name a machine and a status, both in one spelling."""
+    status = plain_status("status")
+    return (readings.where(F.col("equipment_id").isNotNull() & (status != ""))
+            .select(machine_id("equipment_id").alias("equipment_id"), status.alias("status"), "timestamp"))
+
+
+def latest_runs(rows: DataFrame, late_days: int = 10) -> DataFrame:
+    """Those ``status_readings`` that each machine's current status and its start can still depend on.
+
+    These are the readings of the current status since the last other one, and that one. Whatever arrives
+    later, no reading before it matters again. Readings over ``late_days`` older than the machine's newest
+    are reduced to the first of them, since none can arrive between them any more.
+    """
+    order = F.struct("timestamp", "status")
+    newest_first = Window.partitionBy("equipment_id").orderBy(F.desc("timestamp"), F.desc("status"))
+    ends = (rows.groupBy("equipment_id", "status").agg(F.max("timestamp").alias("timestamp"))
+            .select("equipment_id", F.col("timestamp").alias("last_seen"), F.lead(order).over(newest_first).alias("other"),
+                    F.row_number().over(newest_first).alias("turn"))
+            .where(F.col("turn") == 1))
+    recent = F.when(F.col("timestamp") >= F.col("last_seen") - F.make_dt_interval(F.lit(late_days)), F.col("timestamp"))
+    return (rows.join(ends, "equipment_id").where(F.col("other").isNull() | (order >= F.col("other")))
+            .groupBy("equipment_id", "status", recent.alias("recent")).agg(F.min("timestamp").alias("timestamp")).drop("recent"))
+
+
+def machine_states(runs: DataFrame) -> DataFrame:
+    """Each machine's status, since when it holds and when it was last seen, out of ``latest_runs``."""
+    spells = runs.groupBy("equipment_id", "status").agg(F.min("timestamp").alias("status_since"), F.max("timestamp").alias("last_seen"))
+    return (spells.groupBy("equipment_id").agg(F.max(F.struct("last_seen", "status", "status_since")).alias("s"))
+            .select("equipment_id", "s.status", "s.status_since", "s.last_seen"))

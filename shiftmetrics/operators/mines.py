@@ -28,13 +28,18 @@ MAX_HOURS_HELD = 24.0
 _MICROS_PER_HOUR = 3_600_000_000
 
 
-def at_mine(machine_days: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Add the ``mine_id`` where each machine worked on its ``date``; rows of machines at no mine go.
+def with_mine(machine_days: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Add the ``mine_id`` where each machine worked on its ``date``, NULL if nowhere.
 
     ``machine_days`` names machines in one spelling in ``machine``.
     """
     moves = spans(assignments.withColumn("machine", machine_id("equipment_id")), "machine", "valid_from", "assignment_id", ["mine_id"])
-    return join_as_of(machine_days, moves, "machine", "date").where(F.col("mine_id").isNotNull())
+    return join_as_of(machine_days, moves, "machine", "date")
+
+
+def at_mine(machine_days: DataFrame, assignments: DataFrame) -> DataFrame:
+    """``with_mine`` without the rows of machines that worked at no mine."""
+    return with_mine(machine_days, assignments).where(F.col("mine_id").isNotNull())
 
 
 def mine_daily_metrics(logs: DataFrame, readings: DataFrame, assignments: DataFrame) -> DataFrame:

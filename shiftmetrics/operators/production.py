@@ -8,7 +8,7 @@ reduced rows are joined, windowed or ranked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shiftmetrics.functions.columns import (
@@ -232,3 +232,35 @@ def mine_status_current(versions: DataFrame) -> DataFrame:
     newest = versions.groupBy("mine_id").agg(F.max(F.struct("recorded_at", "version_id", *columns)).alias("v"))
     return newest.select("mine_id", "v.mine_code", "v.mine_name", "v.location",
                          one_spelling("v.operational_status").alias("operational_status"), "v.recorded_at")
+
+
+def usual_tonnage(logs: DataFrame) -> DataFrame:
+    """Exact median of each mine's positive tonnages, the lower one of two; ``mine_id, usual_tons``.
+
+    Rows are counted per whole ton first, which tells the ton that holds the median. Only
+    the values within that ton are then put in order, so no mine's rows are sorted in one task.
+    """
+    tons = positive_logs(logs).select("mine_id", F.floor("tons_extracted").alias("ton"), "tons_extracted")
+
+    def reached(counts: DataFrame, value: str, middle: Column) -> DataFrame:
+        """The smallest ``value`` of each mine up to which at least ``middle`` rows are counted."""
+        upto = Window.partitionBy("mine_id").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return counts.withColumn("upto", F.sum("n").over(upto)).where(F.col("upto") >= middle).groupBy("mine_id")
+
+    per_ton = tons.groupBy("mine_id", "ton").agg(F.count("*").alias("n"))
+    rows = F.sum("n").over(Window.partitionBy("mine_id"))
+    # The median's rank within its ton is its rank among all rows less the rows of smaller tons.
+    holding = (reached(per_ton.withColumn("middle", F.ceil(rows / 2)), "ton", F.col("middle"))
+               .agg(F.min_by(F.struct("ton", (F.col("middle") - F.col("upto") + F.col("n")).alias("rank")), "ton").alias("m"))
+               .select("mine_id", "m.ton", "m.rank"))
+    values = (tons.join(holding, ["mine_id", "ton"]).groupBy("mine_id", "rank", "tons_extracted").agg(F.count("*").alias("n")))
+    return reached(values, "tons_extracted", F.col("rank")).agg(F.min("tons_extracted").alias("usual_tons"))
+
+
+def tonnage_outliers(logs: DataFrame, times: float = 10.0) -> DataFrame:
+    """Positive rows of more than ``times`` their mine's usual tonnage, with their share of the day's output."""
+    counted = logs.where(positive("tons_extracted"))
+    days = counted.groupBy("date").agg(F.sum("tons_extracted").alias("day_tons"))
+    return (counted.join(usual_tonnage(logs), "mine_id").where(F.col("tons_extracted") > times * F.col("usual_tons"))
+            .join(days, "date")
+            .select("date", "mine_id", "shift", "tons_extracted", "usual_tons", (F.col("tons_extracted") / F.col("day_tons")).alias("share_of_day")))

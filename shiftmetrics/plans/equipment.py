@@ -203,3 +203,21 @@ SELECT CAST("timestamp" AS DATE) AS date, count(*) AS readings,
            AS negative_fuel,
        count(*) FILTER (WHERE fuel_consumption = 9999.0) AS sentinel_fuel
 FROM equipment_sensors GROUP BY 1"""
+
+
+def maintenance_response_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long machines waited for maintenance after an alert, and which alerts are still open."""
+    return eq.maintenance_response_times(_sensors(spark, data_dir))
+
+
+MAINTENANCE_RESPONSE_TIMES_SQL = r"""
+WITH r AS (
+  SELECT upper(regexp_replace(equipment_id, '^\s+|\s+$', '', 'g')) AS equipment_id, "timestamp" AS seen_at, maintenance_alert,
+         coalesce(lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) = 'maintenance', false) AS maintained
+  FROM equipment_sensors WHERE equipment_id IS NOT NULL),
+a AS (SELECT DISTINCT equipment_id, seen_at FROM r WHERE NOT maintained AND maintenance_alert = 'True'),
+m AS (SELECT DISTINCT equipment_id, seen_at FROM r WHERE maintained)
+SELECT a.equipment_id, m.seen_at AS answered_at, min(a.seen_at) AS first_alert, count(*) AS alerts,
+       date_diff('microsecond', min(a.seen_at), m.seen_at) / 3.6e9 AS hours_waited
+FROM a ASOF LEFT JOIN m ON a.equipment_id = m.equipment_id AND a.seen_at <= m.seen_at
+GROUP BY a.equipment_id, m.seen_at"""

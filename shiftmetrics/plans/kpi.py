@@ -9,6 +9,8 @@ until then, and a rerun after a stop produces the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -163,19 +165,23 @@ def refresh_date_range(spark: SparkSession, data_dir: str, start: str = RANGE_ST
 
     1. Compute the date-range batch and stage it as a table, so validation and
        the merge read the same rows without recomputing them.
-    2. Validate the batch; a failing validation appends one audit record and
-       never blocks the write.
+    2. Validate the batch; a failing validation appends one audit record, under the
+       refresh's id like the dates it covers, and never blocks the write.
     3. Replace exactly the batch's dates: other stored rows, even inside the
        range, survive unchanged.
+    All of it counts at once, so a stopped refresh leaves nothing behind.
     Returns the stored table after the refresh.
     """
     st = store_for(spark, data_dir, "refresh_date_range", store)
-    st.replace("kpi_refresh_batch", daily_metrics_range(spark, data_dir, start, end, as_of))
-    batch = st.read("kpi_refresh_batch")
-    entry = validation_log_entry(validation_report(batch))
-    if not entry.isEmpty():
-        st.append("validation_log", entry)
-    st.replace(KPI_TABLE, kpi.replace_batch_dates(st.read(KPI_TABLE), batch), sort_by=["date"])
+    # Random 63-bit numbers, so that refreshes at the same time need not agree on the next one.
+    refresh_id, log_id = (F.lit(uuid.uuid4().int >> 65) for _ in range(2))
+    with st.together() as run:
+        run.replace("kpi_refresh_batch", daily_metrics_range(spark, data_dir, start, end, as_of))
+        batch = run.read("kpi_refresh_batch")
+        run.append("kpi_refresh_dates", batch.select(refresh_id.alias("refresh_id"), "date"))
+        run.append("kpi_validation_log", validation_log_entry(validation_report(batch)).select(
+            log_id.alias("log_id"), refresh_id.alias("refresh_id"), "logged_at", "message"))
+        run.replace(KPI_TABLE, kpi.replace_batch_dates(run.read(KPI_TABLE), batch), sort_by=["date"])
     catalog.follow(st, KPI_TABLE)
     return st.read(KPI_TABLE)
 

@@ -256,3 +256,17 @@ FROM (SELECT *, regexp_replace(operational_status, '^\s+|\s+$', '', 'g') AS stat
              row_number() OVER (PARTITION BY mine_id ORDER BY recorded_at DESC NULLS LAST, version_id DESC) AS turn
       FROM mine_versions) v
 WHERE turn = 1"""
+
+
+def tonnage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows with a tonnage far above their mine's usual, which inflate the KPIs of their day."""
+    return prod.tonnage_outliers(read(spark, data_dir, "production_logs"))
+
+
+TONNAGE_OUTLIERS_SQL = """
+WITH p AS (SELECT * FROM production_logs WHERE tons_extracted > 0 AND NOT isnan(tons_extracted)),
+m AS (SELECT mine_id, quantile_disc(tons_extracted, 0.5) AS usual_tons FROM p GROUP BY mine_id),
+d AS (SELECT date, sum(tons_extracted) AS day_tons FROM p GROUP BY date)
+SELECT date, mine_id, shift, tons_extracted, usual_tons, tons_extracted / day_tons AS share_of_day
+FROM p JOIN m USING (mine_id) JOIN d USING (date)
+WHERE tons_extracted > 10 * usual_tons"""

@@ -12,6 +12,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shiftmetrics.functions.columns import calendar_day
 from shiftmetrics.operators.kpi import replace_batch_dates
 from shiftmetrics.plans.common import AS_OF, read, store_for
 from shiftmetrics.plans.ingest import INGEST_DUMP_PRODUCTION_SQL, INGEST_SENSOR_CSV_SQL, load_dump, load_readings
@@ -103,6 +104,54 @@ LEFT JOIN l ON l.date = a.date LEFT JOIN r ON r.date = a.date LEFT JOIN ({DAILY_
 WHERE l.n > 0 OR r.n > 0"""
 
 
+def repair_replayed_loads(spark: SparkSession, data_dir: str, as_of: str = AS_OF, store: TableStore | None = None) -> DataFrame:
+    """Remove rows that replayed loads stored again, and rebuild the KPIs from what is left.
+
+    Rows are repeats only if all their columns are equal; corrections stay. Returns, per date that lost
+    production logs or readings, their number with output and utilization before and after.
+    """
+    st = store_for(spark, data_dir, "repair_replayed_loads", store)
+    days = {"production_logs": "date", "equipment_sensors": "timestamp"}
+
+    def rows_per_day(run: TableStore, table: str, name: str) -> DataFrame:
+        return run.read(table).groupBy(calendar_day(days[table]).alias("date")).agg(F.count("*").alias(name))
+
+    with st.together() as run:
+        counts = {t: rows_per_day(run, t, "stored") for t in days}
+        before = rows_from_sums(spark, data_dir, *[day_sums(run, t) for t in days], as_of)
+        for table in ("mines", *days):
+            files = run.read("loaded_files").where((F.col("target") == table) & F.col("load_id").isin(run.loads(table))).select("file_name").distinct()
+            run.replace(table, run.read(table).distinct(), sort_by=[days[table]] if table in days else None)
+            # The new version is one load; it holds the files of all loads before it.
+            [load] = run.loads(table)
+            run.append("loaded_files", files.select(F.lit(table).alias("target"), F.lit(load).alias("load_id"), "file_name"))
+        replace_kpis(spark, data_dir, run, as_of)
+        after = run.read(KPI_TABLE)
+        removed = [counts[t].join(rows_per_day(run, t, "left"), "date").select("date", (F.col("stored") - F.col("left")).alias(name))
+                   .where(F.col(name) > 0) for t, name in (("production_logs", "removed_logs"), ("equipment_sensors", "removed_readings"))]
+    catalog.follow(st, *catalog.TABLES)
+    total, utilization = "total_production_daily", "equipment_utilization"
+    return (removed[0].join(removed[1], "date", "full_outer").join(before.alias("b"), "date", "left").join(after.alias("a"), "date", "left")
+            .select("date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("removed_logs", "removed_readings")],
+                    F.col(f"b.{total}").alias("before_total"),
+                    # Equal rows summed in another order may differ in the last digit.
+                    F.least(f"a.{total}", f"b.{total}").alias("after_total"),
+                    F.col(f"b.{utilization}").alias("before_utilization"), F.col(f"a.{utilization}").alias("after_utilization")))
+
+
+REPAIR_REPLAYED_LOADS_SQL = f"""
+WITH once_logs AS (SELECT DISTINCT * FROM production_logs),
+once_readings AS (SELECT DISTINCT * FROM equipment_sensors),
+l AS (SELECT date, count(*) AS n FROM (SELECT date FROM production_logs EXCEPT ALL SELECT date FROM once_logs) x GROUP BY date),
+r AS (SELECT date, count(*) AS n FROM (SELECT CAST("timestamp" AS DATE) AS date FROM equipment_sensors
+                                       EXCEPT ALL SELECT CAST("timestamp" AS DATE) FROM once_readings) x GROUP BY date)
+SELECT date, coalesce(l.n, 0) AS removed_logs, coalesce(r.n, 0) AS removed_readings,
+       b.total_production_daily AS before_total, a.total_production_daily AS after_total,
+       b.equipment_utilization AS before_utilization, a.equipment_utilization AS after_utilization
+FROM l FULL JOIN r USING (date) LEFT JOIN ({DAILY_METRICS_REBUILD_SQL}) b USING (date)
+LEFT JOIN ({DAILY_METRICS_REBUILD_SQL.replace("FROM production_logs", "FROM once_logs").replace("FROM equipment_sensors", "FROM once_readings")}) a USING (date)"""
+
+
 def publish_catalog_tables(spark: SparkSession, data_dir: str, database: str | None = None, store: TableStore | None = None) -> DataFrame:
     """Publish the five tables in a catalog database, so that dashboards can query them by name in SQL.
 

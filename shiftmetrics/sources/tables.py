@@ -54,6 +54,19 @@ SCHEMAS: dict[str, str] = {
     "production_day_sums": "part STRING, date DATE, tons DOUBLE, grade_sum DOUBLE, grade_n BIGINT, shifts BIGINT",
     "reading_day_sums": "part STRING, date DATE, readings BIGINT, active_readings BIGINT, fuel_sum DOUBLE, "
                         "fuel_n BIGINT",
+    # What the streams keep current, and what they need to go on: sums of each batch until they
+    # are merged, and the readings that machines' current states depend on.
+    "fleet_daily": "date DATE, readings BIGINT, utilization DOUBLE, avg_fuel DOUBLE",
+    "fleet_daily_sums": "date DATE, readings BIGINT, active_readings BIGINT, fuel_sum DOUBLE, fuel_n BIGINT",
+    "equipment_hourly": "equipment_id STRING, window_start TIMESTAMP_NTZ, readings BIGINT, active_readings BIGINT, "
+                        "avg_fuel DOUBLE",
+    "equipment_hourly_sums": "equipment_id STRING, window_start TIMESTAMP_NTZ, readings BIGINT, active_readings BIGINT, "
+                             "fuel_sum DOUBLE, fuel_n BIGINT",
+    "production_daily": "date DATE, total_production_daily DOUBLE, average_quality_grade DOUBLE, shifts_count BIGINT",
+    "production_daily_sums": "date DATE, tons DOUBLE, grade_sum DOUBLE, grade_n BIGINT, shifts BIGINT",
+    "machine_states": "equipment_id STRING, status STRING, status_since TIMESTAMP_NTZ, last_seen TIMESTAMP_NTZ, "
+                      "mine_id BIGINT",
+    "machine_latest_runs": "equipment_id STRING, status STRING, timestamp TIMESTAMP_NTZ",
     # Which landed files each load of a table holds.
     "loaded_files": "target STRING, load_id STRING, file_name STRING",
     # What the last forecast run reported.

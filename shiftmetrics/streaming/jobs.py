@@ -4,8 +4,9 @@ Sources are Parquet folders read with ``readStream``. Every job keeps its
 progress in a checkpoint folder, so a restart resumes where it stopped.
 
 Each micro-batch is aggregated on its own and its sums and counts are written
-under the batch's id; a re-executed batch overwrites its own. Readers add them up
-per key. So a row counts whenever it arrives, however late, and no state is kept.
+under the batch's id; a re-executed batch overwrites its own. At the end of a run they
+are added up per key and written to a table that other jobs read. So a row counts
+whenever it arrives, however late.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shiftmetrics.functions.columns import nan_to_null, positive
-from shiftmetrics.operators.equipment import reading_sums
-from shiftmetrics.plans.common import store_for
+from shiftmetrics.operators.equipment import fleet_from_sums, latest_runs, machine_states, reading_sums, status_readings
+from shiftmetrics.operators.mines import with_mine
+from shiftmetrics.operators.production import positive_logs, production_from_sums, production_sums
+from shiftmetrics.plans.common import read, store_for
 from shiftmetrics.session import lasting_dir, new_run_dir
 from shiftmetrics.sinks.store import TableStore
 from shiftmetrics.sources.dump import parse_inserts
@@ -86,16 +88,35 @@ def _batches(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def _summed(spark: SparkSession, data_dir: str, table: str, keys: list[str],
-            partial: Callable[[DataFrame], DataFrame], settings: StreamSettings) -> DataFrame:
-    """Stream ``table``, write ``partial`` sums of each batch, and add them up per key."""
+def _result_store(spark: SparkSession, data_dir: str, settings: StreamSettings, store: TableStore | None) -> TableStore:
+    """Where a stream's table goes: the given store, else the lasting one, else beside its progress."""
+    return store or TableStore(spark, lasting_dir(spark, data_dir) or settings.output_dir)
+
+
+def _summed(spark: SparkSession, data_dir: str, source: str, target: str, partial: Callable[[DataFrame], DataFrame],
+            finished: Callable[[DataFrame], DataFrame], settings: StreamSettings, store: TableStore | None) -> DataFrame:
+    """Stream ``source``, keep ``partial`` sums of each batch, and write the rows that follow from them to ``target``.
+
+    A run that has taken all that arrived merges the sums of its batches into one row per key.
+    """
+    kept, sums = TableStore(spark, settings.output_dir), f"{target}_sums"
+    fields = schema_of(sums).fieldNames()
+    keys = [f for f in fields if f in ("date", "equipment_id", "window_start")]
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        partial(batch).write.mode("overwrite").parquet(f"{settings.output_dir}/batch_id={batch_id}")
+        kept.append(sums, partial(batch), load_id=f"batch-{batch_id}")
 
-    rows = read_stream(spark, source_path(spark, data_dir, table), schema_of(table), settings)
-    _run(rows, settings, write)
-    sums = _batches(spark, settings.output_dir, partial(empty_table(spark, table)))
-    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums.columns if c not in keys])
+    _run(read_stream(spark, source_path(spark, data_dir, source), schema_of(source), settings), settings, write)
+    merged = kept.read(sums).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in fields if c not in keys])
+    if not settings.available_now:
+        return finished(merged)
+    # The query has ended, so none of its batches will be written again under its old id.
+    if len(kept.loads(sums)) > 1:
+        kept.replace(sums, merged)
+        merged = kept.read(sums)
+    results = _result_store(spark, data_dir, settings, store)
+    results.replace(target, finished(merged), sort_by=keys[-1:])
+    return results.read(target)
 
 
 # -- aggregates ---------------------------------------------------------------
@@ -122,47 +143,82 @@ SELECT date, sum(tons_extracted) AS total_production_daily,
 FROM production_logs WHERE tons_extracted > 0 AND NOT isnan(tons_extracted) GROUP BY date"""
 
 
-def stream_fleet_daily(spark: SparkSession, data_dir: str,
-                       settings: StreamSettings | None = None) -> DataFrame:
-    """Per-day fleet utilization and mean fuel, kept current as readings stream in.
+def stream_fleet_daily(spark: SparkSession, data_dir: str, settings: StreamSettings | None = None,
+                       store: TableStore | None = None) -> DataFrame:
+    """Per-day fleet utilization and mean fuel, kept current in ``fleet_daily`` as readings stream in.
 
     The final rows equal the batch ``fleet_daily_pooled``.
     """
-    sums = _summed(spark, data_dir, "equipment_sensors", ["date"],
-                   lambda rows: rows.groupBy(F.to_date("timestamp").alias("date")).agg(*reading_sums()),
-                   settings or default_settings(spark, data_dir, "stream_fleet_daily"))
-    return sums.select("date", "readings",
-                       (F.col("active_readings") * 100.0 / F.col("readings")).alias("utilization"),
-                       F.try_divide("fuel_sum", "fuel_n").alias("avg_fuel"))
+    return _summed(spark, data_dir, "equipment_sensors", "fleet_daily",
+                   lambda rows: rows.groupBy(F.to_date("timestamp").alias("date")).agg(*reading_sums()), fleet_from_sums,
+                   settings or default_settings(spark, data_dir, "fleet_daily"), store)
 
 
-def stream_equipment_hourly(spark: SparkSession, data_dir: str,
-                            settings: StreamSettings | None = None) -> DataFrame:
-    """Per machine and clock hour: readings, active readings, mean fuel, as readings stream in."""
+def stream_equipment_hourly(spark: SparkSession, data_dir: str, settings: StreamSettings | None = None,
+                            store: TableStore | None = None) -> DataFrame:
+    """Per machine and clock hour: readings, active readings and mean fuel, kept current in ``equipment_hourly``."""
     hour = F.date_trunc("hour", F.col("timestamp")).cast("timestamp_ntz").alias("window_start")
-    sums = _summed(spark, data_dir, "equipment_sensors", ["equipment_id", "window_start"],
-                   lambda rows: (rows.where(F.col("equipment_id").isNotNull())
-                                 .groupBy("equipment_id", hour).agg(*reading_sums())),
-                   settings or default_settings(spark, data_dir, "stream_equipment_hourly"))
-    return sums.select("equipment_id", "window_start", "readings", "active_readings",
-                       F.try_divide("fuel_sum", "fuel_n").alias("avg_fuel"))
+    return _summed(spark, data_dir, "equipment_sensors", "equipment_hourly",
+                   lambda rows: rows.where(F.col("equipment_id").isNotNull()).groupBy("equipment_id", hour).agg(*reading_sums()),
+                   lambda sums: sums.select("equipment_id", "window_start", "readings", "active_readings",
+                                            F.try_divide("fuel_sum", "fuel_n").alias("avg_fuel")),
+                   settings or default_settings(spark, data_dir, "equipment_hourly"), store)
 
 
-def stream_production_daily(spark: SparkSession, data_dir: str,
-                            settings: StreamSettings | None = None) -> DataFrame:
-    """Per-day positive production kept current as log rows stream in.
+def stream_production_daily(spark: SparkSession, data_dir: str, settings: StreamSettings | None = None,
+                            store: TableStore | None = None) -> DataFrame:
+    """Per-day positive production kept current in ``production_daily`` as log rows stream in.
 
     Corrections and backfills are further rows and simply add to their day.
     The final rows equal the batch ``daily_production_positive``.
     """
-    grade = nan_to_null("quality_grade")
-    sums = _summed(spark, data_dir, "production_logs", ["date"],
-                   lambda rows: rows.where(positive("tons_extracted")).groupBy("date").agg(
-                       F.sum("tons_extracted").alias("total_production_daily"), F.sum(grade).alias("grade_sum"),
-                       F.count(grade).alias("grade_n"), F.count(F.lit(1)).alias("shifts_count")),
-                   settings or default_settings(spark, data_dir, "stream_production_daily"))
-    return sums.select("date", "total_production_daily",
-                       F.try_divide("grade_sum", "grade_n").alias("average_quality_grade"), "shifts_count")
+    return _summed(spark, data_dir, "production_logs", "production_daily",
+                   lambda rows: positive_logs(rows).groupBy("date").agg(*production_sums()), production_from_sums,
+                   settings or default_settings(spark, data_dir, "production_daily"), store)
+
+
+# -- machine states -----------------------------------------------------------
+
+# The final state of every machine, over all its readings.
+STREAM_MACHINE_STATE_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT upper(regexp_replace(equipment_id, '^\s+|\s+$', '', 'g')) AS machine, "timestamp" AS seen_at,
+         lower(regexp_replace(status, '^\s+|\s+$', '', 'g')) AS status
+  FROM equipment_sensors WHERE equipment_id IS NOT NULL AND regexp_matches(status, '\S')),
+n AS (SELECT *, row_number() OVER (PARTITION BY machine ORDER BY seen_at DESC, status DESC) AS turn FROM r),
+s AS (
+  SELECT l.machine, l.status, l.seen_at AS last_seen, min(n.seen_at) AS status_since
+  FROM n l JOIN n ON n.machine = l.machine
+  LEFT JOIN (SELECT n.machine, min(n.turn) AS turn FROM n JOIN n l ON l.machine = n.machine AND l.turn = 1 AND l.status <> n.status
+             GROUP BY n.machine) o ON o.machine = l.machine
+  WHERE l.turn = 1 AND (o.turn IS NULL OR n.turn < o.turn) GROUP BY ALL),
+a AS (
+  SELECT s.machine, a.mine_id, row_number() OVER (PARTITION BY s.machine ORDER BY valid_from DESC, assignment_id DESC) AS turn
+  FROM s JOIN equipment_assignments a
+    ON upper(regexp_replace(equipment_id, '^\s+|\s+$', '', 'g')) = s.machine AND valid_from <= CAST(last_seen AS DATE))
+SELECT s.machine AS equipment_id, status, status_since, last_seen, mine_id
+FROM s LEFT JOIN a ON a.machine = s.machine AND a.turn = 1"""
+
+
+def stream_machine_state(spark: SparkSession, data_dir: str, settings: StreamSettings | None = None,
+                         store: TableStore | None = None) -> DataFrame:
+    """Each machine's status, since when it holds, and its mine, kept current in ``machine_states``.
+
+    Readings take their place by time, whenever they arrive. Between batches only those that the current
+    state depends on are kept; a batch that is run again adds nothing to them.
+    """
+    settings = settings or default_settings(spark, data_dir, "machine_states")
+    kept, results = TableStore(spark, settings.output_dir), _result_store(spark, data_dir, settings, store)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        kept.replace("machine_latest_runs", latest_runs(status_readings(batch).unionByName(kept.read("machine_latest_runs"))))
+        states = machine_states(kept.read("machine_latest_runs"))
+        placed = with_mine(states.select("*", F.col("equipment_id").alias("machine"), F.to_date("last_seen").alias("date")),
+                           read(spark, data_dir, "equipment_assignments"))
+        results.replace("machine_states", placed)
+
+    _run(read_stream(spark, source_path(spark, data_dir, "equipment_sensors"), schema_of("equipment_sensors"), settings), settings, write)
+    return results.read("machine_states")
 
 
 # -- ingest -------------------------------------------------------------------
