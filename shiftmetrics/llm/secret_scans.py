@@ -18,11 +18,14 @@ from re import _parser
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shiftmetrics.llm.staging import staged
 from shiftmetrics.llm.text import let, running_sum
 
 MASK = "[redacted]"
 # Literal alternatives a query spells out at most before it asks for less.
 MAX_LITERALS = 64
+# Candidates broadcast at most, an id and the names of a few kinds each (about 100 bytes).
+MAX_BROADCAST_CANDIDATES = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -167,16 +170,21 @@ def _found(text: Column, rule: SecretRule, order: int) -> Column:
     return let(parts, placed)
 
 
-def _with_spans(docs: DataFrame, rules: tuple[SecretRule, ...]) -> DataFrame:
-    """``docs`` (with ``doc_id`` and ``text``) and a column ``_spans`` of all secrets, by start and rule."""
+def _with_spans(docs: DataFrame, rules: tuple[SecretRule, ...], max_broadcast: int = MAX_BROADCAST_CANDIDATES) -> DataFrame:
+    """``docs`` (with ``doc_id`` and ``text``) and a column ``_spans`` of all secrets, by start and rule.
+
+    Few texts are candidates, so their ids go to the texts. Only beyond ``max_broadcast`` are texts shuffled.
+    """
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     asked = {k: q for k, q in queries.items() if q}
     wanted = {t for q in asked.values() for clause in q for need in clause for t in need}
     none = F.array().cast("array<struct<start:bigint,order:int,end:bigint,chars:int>>")
     text = F.coalesce("text", F.lit(""))
     if asked:
-        picked = candidates(trigram_postings(docs, wanted), asked).select(
-            F.col("doc_id").alias("_candidate"), F.col("kinds").alias("_kinds"))
+        picked = staged(candidates(trigram_postings(docs, wanted), asked).select(
+            F.col("doc_id").alias("_candidate"), F.col("kinds").alias("_kinds")), "secret-candidates")
+        if picked.count() <= max_broadcast:
+            picked = F.broadcast(picked)
         docs = docs.join(picked, docs["doc_id"].eqNullSafe(F.col("_candidate")), "left").drop("_candidate")
     else:
         docs = docs.withColumn("_kinds", F.array().cast("array<string>"))
