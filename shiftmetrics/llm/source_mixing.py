@@ -148,7 +148,13 @@ def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_copies: int =
 
 
 def taken_documents(docs: DataFrame) -> DataFrame:
-    """The documents that enter the mix, with the number of their ``copies``."""
-    mix = mixed(docs).where("copies > 0").select(F.col("doc_id").alias("_taken"), F.col("copies").alias("_copies"))
-    return docs.join(mix, docs["doc_id"].eqNullSafe(F.col("_taken"))).select(
-        *[docs[c] for c in docs.columns if c != "copies"], F.col("_copies").alias("copies"))
+    """The documents that enter the mix, with the number of their ``copies``.
+
+    Rows that share an id, or have none, are told apart by their texts; equal ones are taken
+    equally often. Null and empty texts are never taken, and no rows give none.
+    """
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text")))
+    mix = mixed(docs.select(key.alias("doc_id"), "text", "source")).where("copies > 0").select(F.col("doc_id").alias("key"), "copies")
+    # Packed, so that no column of the documents can clash with those of the mix.
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    return rows.join(mix, "key").select(*[F.col("row").getField(c).alias(c) for c in docs.columns if c != "copies"], "copies")
