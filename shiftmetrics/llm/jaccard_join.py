@@ -7,12 +7,13 @@ has its own number of segments. A few segments per band are also indexed with
 each single element left out, which counts double, so that empty segments, which
 would put unrelated documents together, need no index entries.
 
-Documents that meet under a segment's hash form candidate clusters. Common
-passages chain many unrelated documents into one cluster, so clusters are first
-split by bitmaps of about a bit per n-gram: where two bitmaps differ, the sets
-differ, which rules out nearly all pairs at a small part of the sets' size. Within
-what is left of a cluster, whole sets are compared exactly, stopping early for
-documents already linked, and the links give the components.
+Documents that meet under a segment's hash are candidates. They are first compared
+by bitmaps of about a bit per n-gram: where two bitmaps differ, the sets differ,
+which rules out nearly all pairs at a small part of the sets' size. Only documents
+under the same hash are compared, as common passages would chain most of a large
+corpus into one cluster. What is near by its bitmaps forms clusters. Within them,
+whole sets are compared exactly, stopping early for documents already linked, and
+the links give the components.
 """
 
 from __future__ import annotations
@@ -39,6 +40,8 @@ BAND_GROWTH = 1.4
 SPREAD = 2.3
 # Sets of a cluster compared in one task; larger clusters are split into pairs of blocks.
 BLOCK_SETS = 4_000
+# Candidates of one hash up to this number are compared pair by pair, many hashes at once.
+FEW_SETS = 64
 # Candidate documents broadcast at most (16 bytes each); beyond, the join shuffles.
 MAX_BROADCAST_CANDIDATES = 1_000_000
 
@@ -202,23 +205,23 @@ class Bitmaps:
             # Elements that fell on a bit of either half fall on the same bit of the narrower map.
             self.half[width] = (rows[:, :width // 16] ^ rows[:, width // 16:]).copy()
 
-    def near(self, a: int, others: np.ndarray, percent: int) -> np.ndarray:
-        """Which of ``others`` may be similar enough to set ``a``."""
+    def near(self, a: int | np.ndarray, others: np.ndarray, percent: int) -> np.ndarray:
+        """Which of ``others`` may be similar enough to set ``a``, or each to its own one of ``a``."""
         both = self.sizes[a] + self.sizes[others]
         fits = 100 * np.minimum(self.sizes[a], self.sizes[others]) >= percent * np.maximum(self.sizes[a], self.sizes[others])
-        width, at = int(self.widths[a]), self.at[a]
-        for other in np.unique(self.widths[others[fits]]).tolist():
-            own = np.flatnonzero(fits & (self.widths[others] == other))
-            rows = self.at[others[own]]
-            if other == width:
-                differ = self.whole[width][rows] ^ self.whole[width][at]
-            elif other == 2 * width:
-                differ = self.half[other][rows] ^ self.whole[width][at].view(np.uint8)
-            elif 2 * other == width:
-                differ = self.whole[other].view(np.uint8)[rows] ^ self.half[width][at]
-            else:
-                continue
-            fits[own] = (100 + percent) * np.bitwise_count(differ).sum(axis=1, dtype=np.int64) <= (100 - percent) * both[own]
+        for width in np.unique(self.widths[a]).tolist():
+            for other in (width // 2, width, 2 * width):
+                own = np.flatnonzero(fits & (self.widths[a] == width) & (self.widths[others] == other))
+                if not len(own):
+                    continue
+                at, rows = self.at[a[own] if np.ndim(a) else a], self.at[others[own]]
+                if other == width:
+                    differ = self.whole[width][rows] ^ self.whole[width][at]
+                elif other == 2 * width:
+                    differ = self.half[other][rows] ^ self.whole[width].view(np.uint8)[at]
+                else:
+                    differ = self.whole[other].view(np.uint8)[rows] ^ self.half[width][at]
+                fits[own] = (100 + percent) * np.bitwise_count(differ).sum(axis=1, dtype=np.int64) <= (100 - percent) * both[own]
         return fits
 
 
@@ -242,6 +245,27 @@ def near_sets(maps: Bitmaps, block: np.ndarray, percent: int) -> list[tuple[int,
     return links
 
 
+def near_in_groups(group: np.ndarray, sizes: np.ndarray, bits: list[bytes], block: np.ndarray, percent: int) -> np.ndarray:
+    """Links, two columns of places, that connect all sets of a group whose bitmaps are near; a group's sets lie together."""
+    starts = np.flatnonzero(np.diff(group, prepend=group[:1] - 1))
+    members = np.diff(starts, append=len(group))
+    few = np.flatnonzero(np.repeat(members <= FEW_SETS, members))
+    maps = Bitmaps(sizes[few], [bits[i] for i in few])
+    links, left = [], np.arange(len(few))
+    for step in range(1, FEW_SETS):
+        left = left[left + step < len(few)]
+        left = left[group[few[left]] == group[few[left + step]]]
+        if not len(left):
+            break
+        hit = left[maps.near(left, left + step, percent)]
+        links.append(np.stack([few[hit], few[hit + step]], axis=1))
+    for start, n in zip(starts[members > FEW_SETS].tolist(), members[members > FEW_SETS].tolist()):
+        own = slice(start, start + n)
+        found = near_sets(Bitmaps(sizes[own], bits[own]), block[own], percent)
+        links.append(np.array(found, dtype=np.int64).reshape(-1, 2) + start)
+    return np.concatenate(links) if links else np.zeros((0, 2), dtype=np.int64)
+
+
 def _in_blocks(members: DataFrame) -> DataFrame:
     """Copy the sets of clusters of several blocks to every pair of blocks that theirs is part of."""
     pairs = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda other: F.struct(
@@ -254,16 +278,46 @@ def _with_blocks(clusters: DataFrame, block_sets: int) -> DataFrame:
     return clusters.join(clusters.groupBy("cluster").agg(F.ceil(F.count("*") / block_sets).alias("blocks")), "cluster")
 
 
-def _split(clusters: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
-    """Split ``clusters(set_id, cluster)`` into sets that are connected by near bitmaps; single ones go."""
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        ids = group["set_id"].to_numpy()
-        links = near_sets(Bitmaps(group["n_shingles"].to_numpy(), group["bits"].tolist()), group["block"].to_numpy(), percent)
-        return pd.DataFrame({"a": [ids[a] for a, _ in links], "b": [ids[b] for _, b in links]}, dtype="int64")
+def _candidates(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``set_id, cluster`` of all sets that share a key with another one; a set may be in many clusters.
 
-    links = (_in_blocks(_with_blocks(clusters, block_sets).join(sets, "set_id")).select("cluster", "pair", "set_id", "block", "n_shingles", "bits")
-             .groupBy("cluster", "pair").applyInPandas(compare, "a bigint, b bigint"))
-    return connected_components(links).select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
+    A key's sets are named after the smallest and largest of them, so the many keys that
+    the same near copies share make one cluster.
+    """
+    same_key = Window.partitionBy("key")
+    return (_entries(docs, n, percent)
+            .select("set_id", F.min("set_id").over(same_key).alias("low"), F.max("set_id").over(same_key).alias("high"))
+            .where("low <> high").select("set_id", F.xxhash64("low", "high").alias("cluster")).distinct())
+
+
+def _split(candidates: DataFrame, sets: DataFrame, percent: int, block_sets: int) -> DataFrame:
+    """Clusters ``(set_id, cluster)`` of sets that are connected by near bitmaps among ``candidates``; single ones go."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(rows: pa.Table) -> pa.RecordBatch:
+            group, ids, sizes, block = (rows.column(c).to_numpy() for c in ("group", "set_id", "n_shingles", "block"))
+            found = near_in_groups(group, sizes, rows.column("bits").to_pylist(), block, percent)
+            return pa.RecordBatch.from_arrays([pa.array(ids[found[:, 0]]), pa.array(ids[found[:, 1]])], names=["a", "b"])
+
+        # The last group of a batch may go on in the next one.
+        open_group: list[pa.RecordBatch] = []
+        for batch in batches:
+            group = batch.column("group").to_numpy()
+            last = int(np.searchsorted(group, group[-1])) if len(group) else 0
+            if open_group and len(group) and (last or group[0] != open_group[-1].column("group")[0].as_py()):
+                yield links(pa.Table.from_batches([*open_group, batch.slice(0, last)]))
+                open_group = []
+            elif last:
+                yield links(pa.Table.from_batches([batch.slice(0, last)]))
+            if len(group):
+                open_group.append(batch.slice(last))
+        if open_group:
+            yield links(pa.Table.from_batches(open_group))
+
+    dealt = (_in_blocks(_with_blocks(candidates, block_sets).join(sets, "set_id"))
+             .select(F.xxhash64("cluster", "pair").alias("group"), "set_id", "block", "n_shingles", "bits")
+             .repartition("group").sortWithinPartitions("group"))
+    links = connected_components(dealt.mapInArrow(compare, "a bigint, b bigint"))
+    return links.select(F.col("node").alias("set_id"), F.col("root").alias("cluster"))
 
 
 def linked_sets(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -347,12 +401,10 @@ def near_duplicates(docs: DataFrame, ngram: int = NGRAM, min_percent: int = MIN_
     64-bit hashes. Rows that share an id are told apart by their texts.
     """
     index = staged(_described(docs, ngram), "shingle-sets")
-    first = F.first("set_id").over(Window.partitionBy("key").orderBy("set_id"))
-    clusters = connected_components(_entries(docs, ngram, min_percent).select(F.col("set_id").alias("a"), first.alias("b")))
-    clusters = staged(clusters.select(F.col("node").alias("set_id"), F.col("root").alias("cluster")), "clusters")
+    candidates = staged(_candidates(docs, ngram, min_percent), "candidates")
     own = index.where("set_id is not null")
-    one_each = own.join(clusters, "set_id", "left_semi").groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
-    clusters = staged(_split(clusters, one_each, min_percent, block_sets), "split-clusters")
+    one_each = own.groupBy("set_id").agg(F.first("n_shingles").alias("n_shingles"), F.first("bits").alias("bits"))
+    clusters = staged(_split(candidates, one_each, min_percent, block_sets), "clusters")
     members = (own.select("set_id", "doc_id").join(_with_blocks(clusters, block_sets), "set_id")
                .groupBy("set_id", "cluster", "blocks").agg(F.min("doc_id").alias("doc_id")).select("doc_id", "set_id", "cluster", "blocks"))
     members = staged(members, "cluster-members")
