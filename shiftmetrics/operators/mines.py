@@ -19,6 +19,7 @@ from shiftmetrics.functions.columns import (
     one_spelling,
     share_pct,
 )
+from shiftmetrics.functions.parts import parts_for
 from shiftmetrics.operators.as_of import join_as_of, spans
 from shiftmetrics.operators.equipment import FUEL_SENTINEL
 from shiftmetrics.operators.production import mine_daily_production
@@ -69,7 +70,7 @@ def machine_day_litres(readings: DataFrame) -> DataFrame:
                               & (rate >= 0) & ~F.isnan(rate) & (rate != FUEL_SENTINEL))
                .select(machine_id("equipment_id").alias("machine"), calendar_day("timestamp").alias("date"), "timestamp", rate.alias("rate")))
     # One shuffle serves both the removal of repeats and the order within a day.
-    moments = (counted.repartition("machine", "date").groupBy("machine", "date", "timestamp").agg(F.max("rate").alias("rate"))
+    moments = (counted.repartition(parts_for(readings), "machine", "date").groupBy("machine", "date", "timestamp").agg(F.max("rate").alias("rate"))
                .withColumn("following", F.lead("timestamp").over(Window.partitionBy("machine", "date").orderBy("timestamp"))))
 
     def litres(start, end):
