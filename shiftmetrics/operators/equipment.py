@@ -24,6 +24,7 @@ from shiftmetrics.functions.columns import (
     share_pct,
     strict_bool,
 )
+from shiftmetrics.functions.parts import parts_for
 
 
 def normalize_sensor_types(readings: DataFrame) -> DataFrame:
@@ -132,8 +133,13 @@ def sensor_heavy_hitters(readings: DataFrame, min_share: float = 0.01) -> DataFr
 
 
 def duplicate_sensor_readings(readings: DataFrame) -> DataFrame:
-    """Whole readings sent two or more times, with their copy count."""
-    return (readings.groupBy("timestamp", "equipment_id", "status", "fuel_consumption",
+    """Whole readings sent two or more times, with their copy count.
+
+    Most readings are sent once, so they are dealt out before they are counted: a count
+    per input file would hold nearly every row of it.
+    """
+    return (readings.repartition(parts_for(readings), "timestamp", "equipment_id")
+            .groupBy("timestamp", "equipment_id", "status", "fuel_consumption",
                              "maintenance_alert")
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") >= 2))
