@@ -12,7 +12,7 @@ import warnings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shiftmetrics.functions.columns import calendar_day
+from shiftmetrics.functions.parts import parts_for
 from shiftmetrics.operators.kpi import replace_batch_dates
 from shiftmetrics.plans.common import AS_OF, read, store_for
 from shiftmetrics.plans.ingest import INGEST_DUMP_PRODUCTION_SQL, INGEST_SENSOR_CSV_SQL, load_dump, load_readings
@@ -113,25 +113,40 @@ def repair_replayed_loads(spark: SparkSession, data_dir: str, as_of: str = AS_OF
     st = store_for(spark, data_dir, "repair_replayed_loads", store)
     days = {"production_logs": "date", "equipment_sensors": "timestamp"}
 
-    def rows_per_day(run: TableStore, table: str, name: str) -> DataFrame:
-        return run.read(table).groupBy(calendar_day(days[table]).alias("date")).agg(F.count("*").alias(name))
+    # Columns that repeats agree in and that spread the rows.
+    keys = {"mines": ["mine_id"], "production_logs": ["date", "mine_id", "shift"], "equipment_sensors": ["timestamp", "equipment_id"]}
+
+    def removed(stored: DataFrame, left: DataFrame, name: str) -> DataFrame:
+        """Rows that each date lost, out of ``date, n`` before and after."""
+        both = stored.select("date", "n").unionByName(left.select("date", (-F.col("n")).alias("n")))
+        return both.groupBy("date").agg(F.sum("n").alias(name)).where(F.col(name) > 0)
+
+    def logs_per_day(run: TableStore) -> DataFrame:
+        return run.read("production_logs").groupBy("date").agg(F.count("*").alias("n"))
+
+    def readings_per_day(sums: DataFrame) -> DataFrame:
+        return sums.select("date", F.col("readings").alias("n"))
 
     with st.together() as run:
-        counts = {t: rows_per_day(run, t, "stored") for t in days}
-        before = rows_from_sums(spark, data_dir, *[day_sums(run, t) for t in days], as_of)
-        for table in ("mines", *days):
+        stored_logs = logs_per_day(run)
+        stored = [day_sums(run, t) for t in days]
+        before = rows_from_sums(spark, data_dir, *stored, as_of)
+        for table in keys:
             files = run.read("loaded_files").where((F.col("target") == table) & F.col("load_id").isin(run.loads(table))).select("file_name").distinct()
-            run.replace(table, run.read(table).distinct(), sort_by=[days[table]] if table in days else None)
+            # Few rows repeat, so they are dealt out before they are compared.
+            rows = run.read(table)
+            run.replace(table, rows.repartition(parts_for(rows), *keys[table]).distinct(), sort_by=[days[table]] if table in days else None)
             # The new version is one load; it holds the files of all loads before it.
             [load] = run.loads(table)
             run.append("loaded_files", files.select(F.lit(table).alias("target"), F.lit(load).alias("load_id"), "file_name"))
         replace_kpis(spark, data_dir, run, as_of)
         after = run.read(KPI_TABLE)
-        removed = [counts[t].join(rows_per_day(run, t, "left"), "date").select("date", (F.col("stored") - F.col("left")).alias(name))
-                   .where(F.col(name) > 0) for t, name in (("production_logs", "removed_logs"), ("equipment_sensors", "removed_readings"))]
+        logs = removed(stored_logs, logs_per_day(run), "removed_logs")
+        # The sums that the KPIs follow from count the readings, so those are not read again.
+        readings = removed(readings_per_day(stored[1]), readings_per_day(day_sums(run, "equipment_sensors")), "removed_readings")
     catalog.follow(st, *catalog.TABLES)
     total, utilization = "total_production_daily", "equipment_utilization"
-    return (removed[0].join(removed[1], "date", "full_outer").join(before.alias("b"), "date", "left").join(after.alias("a"), "date", "left")
+    return (logs.join(readings, "date", "full_outer").join(before.alias("b"), "date", "left").join(after.alias("a"), "date", "left")
             .select("date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("removed_logs", "removed_readings")],
                     F.col(f"b.{total}").alias("before_total"),
                     # Equal rows summed in another order may differ in the last digit.
