@@ -12,14 +12,14 @@ by bitmaps of about a bit per n-gram: where two bitmaps differ, the sets differ,
 which rules out nearly all pairs at a small part of the sets' size. Only documents
 under the same hash are compared, as common passages would chain most of a large
 corpus into one cluster. What is near by its bitmaps forms clusters. Within them,
-whole sets are compared exactly, stopping early for documents already linked, and
-the links give the components.
+whole sets are compared exactly where their bitmaps are near, stopping early for
+documents already linked, and the links give the components.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -75,9 +75,13 @@ def shingle_sets(words, n: int) -> tuple[np.ndarray, np.ndarray]:
         for k in range(n - 1):
             has = words.counts[short] > k
             whole[has] = mix(whole[has] ^ words.hashes[firsts[has] + k])
-        grams, owner = np.concatenate([grams, whole]), np.concatenate([owner, short])
-    order = np.lexsort((grams, owner))
-    grams, owner = grams[order], owner[order]
+        place = np.searchsorted(owner, short)
+        grams, owner = np.insert(grams, place, whole), np.insert(owner, place, short)
+    sizes = np.bincount(owner, minlength=len(words.counts))
+    ends = np.cumsum(sizes)
+    # Texts lie one after the other, so each is sorted by itself.
+    for start, end in zip((ends - sizes)[sizes > 1].tolist(), ends[sizes > 1].tolist()):
+        grams[start:end].sort()
     new = np.ones(len(grams), dtype=bool)
     new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
     return grams[new], np.bincount(owner[new], minlength=len(words.counts))
@@ -225,23 +229,66 @@ class Bitmaps:
         return fits
 
 
-def near_sets(maps: Bitmaps, block: np.ndarray, percent: int) -> list[tuple[int, int]]:
-    """Links that connect all sets whose bitmaps are near; with two blocks, only pairs across them count."""
+class OpenSets:
+    """Sets of a group that no search has reached yet.
+
+    Their bitmaps stand in columns, so one set is compared with all of them in few steps.
+    """
+
+    def __init__(self, maps: Bitmaps, percent: int):
+        self.maps, self.percent = maps, percent
+        self.open = np.ones(len(maps.sizes), dtype=bool)
+        self.columns = {}
+        for width, rows in maps.whole.items():
+            half = maps.half[width].view(np.uint64) if width > 64 else rows[:, :0]
+            self.columns[width] = np.flatnonzero(maps.widths == width), rows.T.copy(), half.T.copy()
+
+    def near(self, a: int) -> np.ndarray:
+        """Open sets that may be similar enough to set ``a``."""
+        maps, percent, found = self.maps, self.percent, [np.zeros(0, dtype=np.int64)]
+        width, at, size = int(maps.widths[a]), maps.at[a], maps.sizes[a]
+        for other in (width // 2, width, 2 * width):
+            if other not in self.columns:
+                continue
+            own, whole, half = self.columns[other]
+            still = self.open[own]
+            if 4 * np.count_nonzero(still) < 3 * len(own):
+                own, whole, half = self.columns[other] = own[still], whole[:, still], half[:, still]
+                still = still[still]
+            if not len(own):
+                continue
+            mine = maps.half[width].view(np.uint64)[at] if other < width else maps.whole[width][at]
+            differ = np.bitwise_count((half if other > width else whole) ^ mine[:, None]).sum(axis=0, dtype=np.uint32)
+            sizes = maps.sizes[own]
+            found.append(own[still & ((100 + percent) * differ.astype(np.int64) <= (100 - percent) * (size + sizes))
+                             & (100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes))])
+        return np.concatenate(found)
+
+
+def connecting_links(maps: Bitmaps, block: np.ndarray, percent: int,
+                     similar: Callable[[int, np.ndarray], np.ndarray] | None = None) -> list[tuple[int, int]]:
+    """Links that connect all sets whose bitmaps are near; with two blocks, only pairs across them count.
+
+    Works outwards from one set at a time and compares it only with sets that are not
+    connected yet. ``similar`` tells which of the near sets are linked, all by default.
+    """
     across = block.min() != block.max()
-    open_sets, queue = np.arange(len(block)), []
-    links: list[tuple[int, int]] = []
-    while len(open_sets):
-        if not queue:
-            queue.append(int(open_sets[0]))
-            open_sets = open_sets[1:]
-        a = queue.pop()
-        hit = maps.near(a, open_sets, percent)
-        if across:
-            hit &= block[open_sets] != block[a]
-        found = open_sets[hit].tolist()
-        links += [(a, b) for b in found]
-        queue += found
-        open_sets = open_sets[~hit]
+    rest, links = OpenSets(maps, percent), []
+    for first in range(len(block)):
+        if not rest.open[first]:
+            continue
+        rest.open[first] = False
+        queue = [first]
+        while queue:
+            a = queue.pop()
+            found = rest.near(a)
+            if across:
+                found = found[block[found] != block[a]]
+            if similar and len(found):
+                found = found[similar(a, found)]
+            rest.open[found] = False
+            links += [(a, b) for b in found.tolist()]
+            queue += found.tolist()
     return links
 
 
@@ -261,7 +308,7 @@ def near_in_groups(group: np.ndarray, sizes: np.ndarray, bits: list[bytes], bloc
         links.append(np.stack([few[hit], few[hit + step]], axis=1))
     for start, n in zip(starts[members > FEW_SETS].tolist(), members[members > FEW_SETS].tolist()):
         own = slice(start, start + n)
-        found = near_sets(Bitmaps(sizes[own], bits[own]), block[own], percent)
+        found = connecting_links(Bitmaps(sizes[own], bits[own]), block[own], percent)
         links.append(np.array(found, dtype=np.int64).reshape(-1, 2) + start)
     return np.concatenate(links) if links else np.zeros((0, 2), dtype=np.int64)
 
@@ -323,42 +370,25 @@ def _split(candidates: DataFrame, sets: DataFrame, percent: int, block_sets: int
 def linked_sets(sets: list[np.ndarray], block: np.ndarray, percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets; with two blocks, only pairs across them count.
 
-    Works outwards from one set at a time and compares it only with sets that
-    are not connected yet.
+    Only sets whose bitmaps are near are compared element by element.
     """
     sizes = np.array([len(s) for s in sets])
-    _, flat = np.unique(np.concatenate(sets), return_inverse=True)
-    ends = np.cumsum(sizes)
-    mark = np.zeros(int(flat.max()) + 1, dtype=bool)
-    across = block.min() != block.max()
-    open_sets = np.arange(len(sets))
-    links: list[tuple[int, int]] = []
-    queue: list[int] = []
-    members, firsts = flat, ends - sizes
-    while len(open_sets) or queue:
-        if not queue:
-            queue.append(int(open_sets[0]))
-            open_sets = open_sets[1:]
-            members = members[sizes[queue[0]]:]
-            firsts = np.cumsum(sizes[open_sets]) - sizes[open_sets]
-        if not len(open_sets):
-            break
-        a = queue.pop()
-        mine = flat[ends[a] - sizes[a]:ends[a]]
+    grams = np.concatenate(sets)
+    maps = Bitmaps(sizes, parity_maps(grams.view(np.uint64), sizes))
+    kinds, flat = np.unique(grams, return_inverse=True)
+    firsts = np.cumsum(sizes) - sizes
+    mark = np.zeros(len(kinds), dtype=bool)
+
+    def similar(a: int, others: np.ndarray) -> np.ndarray:
+        mine = flat[firsts[a]:firsts[a] + sizes[a]]
+        counts = sizes[others]
+        starts = np.cumsum(counts) - counts
         mark[mine] = True
-        shared = np.add.reduceat(mark[members], firsts, dtype=np.int64)
+        shared = np.add.reduceat(mark[flat[np.arange(counts.sum()) + np.repeat(firsts[others] - starts, counts)]], starts, dtype=np.int64)
         mark[mine] = False
-        hit = 100 * shared >= percent * (sizes[a] + sizes[open_sets] - shared)
-        if across:
-            hit &= block[open_sets] != block[a]
-        if hit.any():
-            found = open_sets[hit]
-            links += [(a, int(b)) for b in found]
-            queue += found.tolist()
-            members = members[np.repeat(~hit, sizes[open_sets])]
-            open_sets = open_sets[~hit]
-            firsts = np.cumsum(sizes[open_sets]) - sizes[open_sets]
-    return links
+        return 100 * shared >= percent * (sizes[a] + counts - shared)
+
+    return connecting_links(maps, block, percent, similar)
 
 
 def _verified(docs: DataFrame, members: DataFrame, n: int, percent: int) -> DataFrame:
